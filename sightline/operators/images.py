@@ -99,36 +99,41 @@ def snapped_factor(side: Column, factor: int) -> Column:
     return F.coalesce(F.pmod(F.array_min(keyed), F.lit(scale)), F.lit(factor)).cast("int")
 
 
-def block_mean(plane: Column, side: Column, f: Column) -> Column:
-    """Mean of non-overlapping f x f blocks of a square plane, cropped to its top-left t*f square."""
-    t = F.floor(side / f).cast("int")
+def _pool_plane(plane: np.ndarray, side: int, f: int) -> np.ndarray:
+    t = side // f
+    if side <= t:
+        return plane
+    img = plane.reshape(side, side)[: t * f, : t * f]
+    return img.reshape(t, f, t, f).mean(axis=(1, 3)).ravel()
 
-    def block(i):
-        y = F.floor(i / t).cast("int")
-        x = F.pmod(i, t)
-        total = F.aggregate(
-            F.sequence(F.lit(0), f * f - 1),
-            F.lit(0.0),
-            lambda acc, k: acc + F.element_at(
-                plane, (y * f + F.floor(k / f).cast("int")) * side + x * f + F.pmod(k, f) + 1
-            ),
-        )
-        return total / (f * f)
 
-    return F.transform(F.sequence(F.lit(0), t * t - 1), block)
+@pandas_udf(ArrayType(DoubleType()))
+def _pool_udf(plane: pd.Series, side: pd.Series, factor: pd.Series) -> pd.Series:
+    return pd.Series([
+        _pool_plane(np.asarray(p, dtype=np.float64), int(s), int(f)) for p, s, f in zip(plane, side, factor)
+    ])
 
 
 def block_pool(images: DataFrame, factor: int, snap: bool = False, plane: str = "plane",
                out: str = "pooled") -> DataFrame:
-    """Shrink square planes by averaging f x f blocks; planes already no larger than side // f pass."""
+    """Shrink square planes by averaging f x f blocks after cropping to the top-left t*f square.
+
+    t = side // f; a plane with side <= t is returned unchanged. With ``snap``, f becomes the
+    divisor of the side nearest to f among divisors below 2f (ties: the smaller). Non-square
+    images are left out.
+    """
     if factor < 1:
         raise ValueError("factor must be at least 1")
+    ship_package(images.sparkSession)
     square = images.where(F.col("height") == F.col("width"))
     side = F.col("height")
-    f = snapped_factor(side, factor) if snap else F.lit(factor)
-    t = F.floor(side / f).cast("int")
-    pooled = F.when(side <= t, F.col(plane)).otherwise(block_mean(F.col(plane), side, f))
-    return square.withColumn("side", F.when(side <= t, side).otherwise(t)).withColumn(out, pooled)
+    staged = square.withColumn("_f", snapped_factor(side, factor) if snap else F.lit(factor))
+    t = F.floor(side / F.col("_f")).cast("int")
+    return (
+        staged.withColumn("side", F.when(side <= t, side).otherwise(t))
+        .withColumn(out, _pool_udf(F.col(plane), side, F.col("_f")))
+        .drop("_f")
+    )
 
 
 def pixel_positions(n: Column, count: int, seed: int) -> Column:
