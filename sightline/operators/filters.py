@@ -21,7 +21,6 @@ from pyspark.sql.types import ArrayType, DoubleType
 from sightline.operators import kernels as K
 from sightline.session import ship_package
 
-H, W = F.col("height"), F.col("width")
 
 
 def stack_udf(kernel: Callable[[np.ndarray], np.ndarray]):
@@ -54,7 +53,7 @@ def per_image(fn: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.ndarray],
 def apply_kernel(df: DataFrame, kernel, src: str, out: str) -> DataFrame:
     """Add column ``out`` = kernel applied to plane ``src`` of each row."""
     ship_package(df.sparkSession)
-    return df.withColumn(out, stack_udf(kernel)(F.col(src), H, W))
+    return df.withColumn(out, stack_udf(kernel)(F.col(src), F.col("height"), F.col("width")))
 
 
 def gaussian_blur(df, src, out, sigma: float):
@@ -147,8 +146,9 @@ def vector_edges_expr(values: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), n - 1), value)
 
 
-def hsv_yuv_planes(pixels: Column, h: Column = H, w: Column = W) -> dict[str, Column]:
+def hsv_yuv_planes(pixels: Column) -> dict[str, Column]:
     """Hue, saturation, value and the colour differences U, Vd of unit-range RGB pixels."""
+    h, w = F.col("height"), F.col("width")
     def ch(i, c):
         return F.element_at(pixels, i * 3 + c + 1)
 
