@@ -3,8 +3,8 @@
 Each partition reduces its rows to a d x d partial Gram matrix (plus sums and a count) in one
 NumPy product; Spark adds the partials; the small symmetric eigenproblem is solved on the driver;
 projection is a batch matrix product in a pandas UDF. The driver holds O(d²) numbers, never rows.
-For very wide vectors (d in the tens of thousands) a randomised subspace method would replace the
-full Gram matrix.
+Beyond ``EXACT_MAX_WIDTH`` columns the full Gram matrix is replaced by randomised subspace
+iteration, whose partial products are d x (k + 10).
 """
 
 from __future__ import annotations
@@ -22,10 +22,18 @@ from sightline.operators.scaling import column_stats
 from sightline.session import ship_package
 
 
-def gram(df: DataFrame, col: str = "features", center: np.ndarray | None = None) -> tuple[np.ndarray, int]:
-    """Sum over rows of (x - center)(x - center)^T, and the row count."""
+EXACT_MAX_WIDTH = 1024
+OVERSAMPLE = 10
+POWER_ITERATIONS = 6
+
+
+def _partial_products(df: DataFrame, col: str, shift, right, mode: str) -> tuple[np.ndarray, int]:
+    """Sum over partitions of X^T X (mode 'gram'), X^T (X R) ('left') or (X R)^T (X R) ('small').
+
+    X is the row matrix of ``col`` minus ``shift``. Each partition emits its partial result as rows
+    keyed by row index; the rows are summed per key, so no single task or record holds them all.
+    """
     ship_package(df.sparkSession)
-    shift = None if center is None else np.asarray(center, dtype=np.float64)
 
     def partial(batches):
         acc = None
@@ -36,21 +44,51 @@ def gram(df: DataFrame, col: str = "features", center: np.ndarray | None = None)
             m = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[col]])
             if shift is not None:
                 m = m - shift
-            g = m.T @ m
+            if mode == "gram":
+                g = m.T @ m
+            elif mode == "left":
+                g = m.T @ (m @ right)
+            else:
+                y = m @ right
+                g = y.T @ y
             acc = g if acc is None else acc + g
             n += m.shape[0]
         if acc is not None:
-            yield pd.DataFrame({"n": [n], "g": [acc.ravel()]})
+            yield pd.DataFrame({"r": np.arange(acc.shape[0], dtype=np.int64), "n": n, "v": list(acc)})
 
-    parts = df.select(col).mapInPandas(partial, "n long, g array<double>")
-    row = parts.agg(
-        F.sum("n").alias("n"), Summarizer.sum(array_to_vector("g")).alias("g")
-    ).first()
-    if row["n"] is None:
+    parts = df.select(col).mapInPandas(partial, "r long, n long, v array<double>")
+    summed = parts.groupBy("r").agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("v")).alias("v"))
+    rows = sorted(summed.collect(), key=lambda r: r["r"])
+    if not rows:
         raise ValueError("no rows to fit on")
-    g = row["g"].toArray()
-    d = int(round(np.sqrt(g.size)))
-    return g.reshape(d, d), int(row["n"])
+    return np.stack([r["v"].toArray() for r in rows]), int(rows[0]["n"])
+
+
+def gram(df: DataFrame, col: str = "features", center: np.ndarray | None = None) -> tuple[np.ndarray, int]:
+    """Sum over rows of (x - center)(x - center)^T, and the row count."""
+    shift = None if center is None else np.asarray(center, dtype=np.float64)
+    return _partial_products(df, col, shift, None, "gram")
+
+
+def randomized_top_eigen(df: DataFrame, col: str, k: int, d: int, center: np.ndarray | None,
+                         seed: int = 42, iterations: int = POWER_ITERATIONS) -> tuple[np.ndarray, np.ndarray, int]:
+    """Leading eigenpairs of X^T X by subspace iteration (Halko, Martinsson and Tropp 2011).
+
+    Every pass over the rows moves only d x (k + oversampling) partial products.
+    """
+    from sightline.session import materialize
+
+    rows = materialize(df.select(col))
+    shift = None if center is None else np.asarray(center, dtype=np.float64)
+    width = min(d, k + OVERSAMPLE)
+    q, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(d, width)))
+    for _ in range(iterations):
+        z, _ = _partial_products(rows, col, shift, q, "left")
+        q, _ = np.linalg.qr(z)
+    small, n = _partial_products(rows, col, shift, q, "small")
+    values, vectors = np.linalg.eigh(small)
+    order = np.argsort(values)[::-1][:k]
+    return values[order], fix_signs(q @ vectors[:, order]), n
 
 
 def fix_signs(vectors: np.ndarray) -> np.ndarray:
@@ -94,10 +132,14 @@ class PCA:
 
     @classmethod
     def fit(cls, df: DataFrame, k: int, col: str = "features") -> "PCA":
-        mean, _, _ = column_stats(df, col)
+        mean, std, _ = column_stats(df, col)
+        d = mean.size
+        k = min(k, d)
+        if d > EXACT_MAX_WIDTH and k < d:
+            values, vectors, n = randomized_top_eigen(df, col, k, d, mean)
+            return cls(mean, vectors, values / n, float(np.sum(std ** 2)))
         g, n = gram(df, col, center=mean)
         cov = g / n
-        k = min(k, cov.shape[0])
         values, vectors = _top_eigen(cov, k)
         return cls(mean, vectors, values, float(np.trace(cov)))
 
@@ -118,8 +160,13 @@ class TruncatedSVD:
 
     @classmethod
     def fit(cls, df: DataFrame, k: int, col: str = "features") -> "TruncatedSVD":
+        first = df.select(F.size(col).alias("d")).head()
+        d = int(first["d"]) if first else 0
+        k = min(k, d)
+        if d > EXACT_MAX_WIDTH and k < d:
+            values, vectors, _ = randomized_top_eigen(df, col, k, d, None)
+            return cls(vectors, np.sqrt(np.maximum(values, 0.0)))
         g, _ = gram(df, col)
-        k = min(k, g.shape[0])
         values, vectors = _top_eigen(g, k)
         return cls(vectors, np.sqrt(np.maximum(values, 0.0)))
 

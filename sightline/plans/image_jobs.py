@@ -158,3 +158,22 @@ def color_planes_job(spark, data_dir):
     colour = im.unit_range(images_of(spark, data_dir).where(F.col("channels") == 3), "pixels", "_u")
     planes = fl.hsv_yuv_planes(F.col("_u"))
     return fl.long_planes(colour.select("split", "id", "height", "width", "_u"), planes, "plane_name", "plane")
+
+
+def extract_features_job(spark, data_dir, recipe: str = "final", lbp: bool = False):
+    from sightline.operators.features import extract_features
+
+    return extract_features(images_of(spark, data_dir), recipe, lbp).select(*KEY, "features")
+
+
+def multiscale_features_job(spark, data_dir):
+    from sightline.operators.features import multiscale_features
+
+    planes = gray_planes(spark, data_dir, unit=False).where(F.col("height") == F.col("width"))
+    return multiscale_features(planes).select(*KEY, "features")
+
+
+def superpixel_means_job(spark, data_dir):
+    from sightline.operators.features import superpixel_features
+
+    return superpixel_features(images_of(spark, data_dir)).select(*KEY, "features")

@@ -177,3 +177,117 @@ def cross_val_scores_job(spark, data_dir, k: int = 5):
     return per_fold.withColumn("_k", F.lit(1)).join(overall.withColumn("_k", F.lit(1)), "_k").select(
         F.col("fold").cast("int"), "n", "mae", "r2", "r2_mean", "r2_std"
     )
+
+
+def prediction_cache_key(inputs: DataFrame, params: dict) -> str:
+    """Key of a cached prediction table: the input files and the parameters."""
+    import hashlib
+    import json
+
+    text = json.dumps({"files": sorted(inputs.inputFiles()), "params": params}, sort_keys=True)
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
+
+
+def out_of_fold_predict_job(spark, data_dir, k: int = 5, neighbors: int = 4, p: int = 2, weights: str = "distance",
+                            cache_root: str | None = None):
+    """Out-of-fold prediction of every labelled train image, cached by input and parameters."""
+    from pyspark.sql.utils import AnalysisException
+
+    from sightline.session import output_root
+
+    params = {"folds": k, "neighbors": neighbors, "p": p, "weights": weights, "pool": POOL_FACTOR, "seed": 42}
+    key = prediction_cache_key(pooled_vectors(spark, data_dir), params)
+    path = f"{(cache_root or output_root(spark)).rstrip('/')}/oof_cache/{key}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    out_of_fold(fold_vectors(spark, data_dir, k), k, neighbors, p, weights).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+GRID_K = [3, 4, 5, 7, 9]
+GRID_WEIGHTS = ["uniform", "distance"]
+GRID_P = [1, 2]
+
+
+def grid_search(vectors: DataFrame, k_folds: int = 5, ks=GRID_K, weights=GRID_WEIGHTS, ps=GRID_P) -> DataFrame:
+    """Mean fold MAE of every (k, weights, p) kNN candidate, scaling refitted per fold.
+
+    Neighbours are found once per fold and p at the largest k; every smaller k and both weightings
+    are read off that one neighbour table.
+    """
+    kmax = max(ks)
+    parts = []
+    for f in range(k_folds):
+        fit_rows = vectors.where(F.col("fold") != f)
+        held = vectors.where(F.col("fold") == f)
+        scaler = StandardScale.fit(fit_rows)
+        for p in ps:
+            nb = knn_join(scaler.transform(held), scaler.transform(fit_rows), kmax, p)
+            parts.append(nb.withColumn("fold", F.lit(f)).withColumn("p", F.lit(p)))
+    neighbors = parts[0]
+    for part in parts[1:]:
+        neighbors = neighbors.unionByName(part)
+    neighbors = materialize(neighbors)
+    per_k = neighbors.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks]))).where(F.col("rank") <= F.col("k"))
+    zero = F.col("distance") == 0
+    preds = per_k.groupBy("fold", "p", "k", "query_id").agg(
+        F.avg("train_label").alias("uniform"),
+        F.coalesce(
+            F.avg(F.when(zero, F.col("train_label"))),
+            F.sum(F.when(~zero, F.col("train_label") / F.col("distance"))) / F.sum(F.when(~zero, 1.0 / F.col("distance"))),
+        ).alias("distance"),
+    )
+    labels = vectors.select(F.col("id").alias("query_id"), "label")
+    long = preds.join(labels, "query_id").select(
+        "fold", "p", "k", "label",
+        F.explode(F.array(*[F.struct(F.lit(w).alias("weights"), F.col(w).alias("prediction")) for w in weights])).alias("c"),
+    ).select("fold", "p", "k", "label", "c.weights", "c.prediction")
+    fold_mae = long.groupBy("k", "weights", "p", "fold").agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"))
+    scores = fold_mae.groupBy("k", "weights", "p").agg(F.avg("mae").alias("mean_mae"))
+    from pyspark.sql import Window
+
+    order = Window.orderBy("mean_mae", "k", "weights", "p")
+    return scores.select(
+        F.col("k").cast("int"), "weights", F.col("p").cast("int"), "mean_mae",
+        F.row_number().over(order).cast("int").alias("rank"),
+    )
+
+
+def grid_search_job(spark, data_dir, k_folds: int = 5, model_path: str | None = None):
+    """Score the kNN grid by mean fold MAE; refit the best candidate on all rows and save it."""
+    from sightline.operators.knn_model import KNNModel
+    from sightline.session import fresh_table_path
+
+    vectors = fold_vectors(spark, data_dir, k_folds)
+    scores = materialize(grid_search(vectors, k_folds))
+    best = scores.where(F.col("rank") == 1).first()
+    model = KNNModel.fit(vectors, k=best["k"], p=best["p"], weights=best["weights"])
+    model.save(model_path or fresh_table_path(spark, "knn_grid_best"))
+    return scores
+
+
+def augmented_training_set(spark, data_dir, factor: float = 3.2, seed: int = 42) -> DataFrame:
+    from sightline.operators.augment import augment
+
+    images = labelled_images(spark, data_dir)
+    return augment(images, factor, seed)
+
+
+def augment_training_set_job(spark, data_dir, factor: float = 3.2, seed: int = 42):
+    from sightline.operators.augment import AUGMENTED_COLUMNS
+
+    return augmented_training_set(spark, data_dir, factor, seed).select(*AUGMENTED_COLUMNS)
+
+
+def augment_images_job(spark, data_dir, seed: int = 42):
+    """One altered copy of every labelled image, with the alterations that were applied."""
+    from sightline.operators.augment import altered_copies
+
+    images = labelled_images(spark, data_dir).select(
+        F.col("id").alias("source_id"), "label", "height", "width", "channels", "pixels"
+    ).withColumn("copy", F.lit(1))
+    return altered_copies(images, seed).select(
+        "source_id", "copy", "label", "height", "width", "channels", "angle", "gamma", "flip", "noise_var", "pixels"
+    )
