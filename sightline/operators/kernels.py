@@ -138,12 +138,17 @@ def _bilinear_zero(x: np.ndarray, dy: float, dx: float) -> np.ndarray:
 
 
 def lbp(x: np.ndarray, radius: int) -> np.ndarray:
-    """Uniform LBP code per pixel: ones among 8 ring neighbours >= centre, or 9 if the ring is not uniform."""
+    """Uniform LBP code per pixel: ones among 8 ring neighbours >= centre, or 9 if the ring is not uniform.
+
+    Interpolation weights of a diagonal neighbour sum to 1 only up to rounding, so the comparison
+    allows a relative slack of 1e-9 (a neighbour equal to the centre counts as >=).
+    """
     bits = []
+    slack = 1e-9 * np.maximum(np.abs(x), 1.0)
     for k in range(8):
         dy = round(-radius * math.sin(2 * math.pi * k / 8), 5)
         dx = round(radius * math.cos(2 * math.pi * k / 8), 5)
-        bits.append((_bilinear_zero(x, dy, dx) >= x).astype(np.int64))
+        bits.append((_bilinear_zero(x, dy, dx) >= x - slack).astype(np.int64))
     b = np.stack(bits)
     changes = np.abs(b - np.roll(b, 1, axis=0)).sum(axis=0)
     return np.where(changes <= 2, b.sum(axis=0), 9).astype(np.float64)
