@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 DEFAULT_BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
 
 
 def text_order_code(col: Column) -> Column:
@@ -42,33 +43,42 @@ def with_ordinal(
     partition_by: Sequence[str] = (),
     name: str = "ordinal",
     bucket_value: Column | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within ``partition_by`` in ``order_by`` order.
 
     ``order_by`` must break ties fully if positions are to be reproducible. ``bucket_value`` is a
     numeric column that never decreases along ``order_by`` (default: the first order column, or a
-    code of its leading bytes for text). Nulls of that value sort first.
+    code of its leading bytes for text). Nulls of that value sort first. Without ``buckets``, the
+    number of buckets is sized from the largest group (about ``rows_per_bucket`` rows each, at
+    most DEFAULT_BUCKETS); groups that all fit in one bucket skip the boundary pass.
     """
     groups = list(partition_by)
     first = order_by[0]
     value = bucket_value if bucket_value is not None else _bucket_value(df, first)
-    probs = [i / buckets for i in range(1, buckets)]
     staged = df.withColumn("_bv", value)
     whole = not groups
     if whole:
         staged = staged.withColumn("_all", F.lit(0))
         groups = ["_all"]
-    bounds = staged.groupBy(*groups).agg(
-        F.percentile_approx(F.col("_bv"), probs, 10 * buckets).alias("_bounds")
-    )
-    staged = staged.join(bounds, on=groups, how="left")
-    staged = staged.withColumn(
-        "_bucket",
-        F.when(F.col("_bv").isNull() | F.col("_bounds").isNull(), F.lit(-1)).otherwise(
-            F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_bv")))
-        ),
-    ).drop("_bounds")
+    if buckets is None:
+        largest = staged.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+        buckets = int(min(DEFAULT_BUCKETS, max(1, -(-largest // rows_per_bucket))))
+    if buckets <= 1:
+        staged = staged.withColumn("_bucket", F.when(F.col("_bv").isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = staged.groupBy(*groups).agg(
+            F.percentile_approx(F.col("_bv"), probs, 10 * buckets).alias("_bounds")
+        )
+        staged = staged.join(bounds, on=groups, how="left")
+        staged = staged.withColumn(
+            "_bucket",
+            F.when(F.col("_bv").isNull() | F.col("_bounds").isNull(), F.lit(-1)).otherwise(
+                F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_bv")))
+            ),
+        ).drop("_bounds")
     counts = staged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offset_window = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
@@ -90,7 +100,7 @@ def exact_percentiles(
     group_by: Sequence[str],
     value: str,
     probs: dict[str, float],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Percentiles of ``value`` per group, interpolated linearly between order statistics.
 

@@ -398,3 +398,16 @@ def append_trials_job(spark, data_dir, table_path: str | None = None):
     from sightline.sources.trials import append_trials
 
     return append_trials(load(spark, data_dir, "trial_log"), table_path or fresh_table_path(spark, "trials"))
+
+
+def untried(candidates: DataFrame, trials: DataFrame) -> DataFrame:
+    """Candidates (trainer, load_rgb, downsample_factor, model_params) whose configuration was never tried.
+
+    Configurations compare as canonical JSON, so map order does not matter; duplicates among the
+    candidates are removed.
+    """
+    def keyed(df):
+        return df.withColumn("config_key", config_key(F.col("load_rgb"), F.col("downsample_factor"), F.col("model_params")))
+
+    seen = keyed(trials).select("trainer", "config_key").distinct()
+    return keyed(candidates).dropDuplicates(["trainer", "config_key"]).join(seen, ["trainer", "config_key"], "left_anti")

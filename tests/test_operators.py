@@ -321,3 +321,20 @@ def test_augment_counts_and_originals(spark):
     assert all(0 <= v <= 255 for r in out for v in r["pixels"])
     again = {(r["source_id"], r["copy"]): r["pixels"] for r in augment(df, 3.2).collect()}
     assert again == {(r["source_id"], r["copy"]): r["pixels"] for r in out}
+
+
+def test_ordinal_sizes_buckets_from_data(spark):
+    rows = [("hot", float(i % 13), i) for i in range(500)] + [("cold", 1.0, 0)]
+    df = spark.createDataFrame(rows, "g string, v double, k int")
+    got = with_ordinal(df, [F.col("v"), F.col("k")], ["g"], rows_per_bucket=60).collect()
+    mine = sorted(((r["v"], r["k"]), r["ordinal"]) for r in got if r["g"] == "hot")
+    assert [o for _, o in mine] == list(range(500))
+
+
+def test_untried_candidates(spark):
+    trials = spark.createDataFrame([("rf", False, 2, {"a": "1", "b": "2"})],
+                                   "trainer string, load_rgb boolean, downsample_factor bigint, model_params map<string,string>")
+    cands = spark.createDataFrame([("rf", False, 2, {"b": "2", "a": "1"}), ("rf", False, 2, {"a": "1.0", "b": "2"})],
+                                  "trainer string, load_rgb boolean, downsample_factor bigint, model_params map<string,string>")
+    left = ex.untried(cands, trials).collect()
+    assert [r["model_params"]["a"] for r in left] == ["1.0"]
