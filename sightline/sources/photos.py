@@ -76,14 +76,24 @@ def file_checks(files: DataFrame) -> DataFrame:
     )
 
 
-def clean_images(files: DataFrame) -> DataFrame:
-    """Usable image files as rows of split, id, height, width, channels (1 or 3) and RGB pixels."""
+def clean_images(files: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Usable image files as rows of split, id, height, width, channels (1 or 3) and RGB pixels.
+
+    With ``labels`` (split, id, label), only labelled images are returned, with their label. The
+    join runs on the still-encoded rows, so the shuffle moves one byte per pixel value instead of
+    eight, and unlabelled files are never decoded.
+    """
     ship_package(files.sparkSession)
     checked = file_checks(files).where(F.col("reason").isNull())
+    extra = []
+    if labels is not None:
+        checked = checked.join(labels.select("split", "id", "label"), ["split", "id"], "inner")
+        extra = ["label"]
     return checked.select(
         "split", "id", "height", "width",
         F.when(F.col("n_channels") == 1, F.lit(1)).otherwise(F.lit(3)).alias("channels"),
         decode_pixels(F.col("data"), F.col("n_channels")).alias("pixels"),
+        *extra,
     )
 
 
