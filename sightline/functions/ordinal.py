@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from sightline.session import materialize
+
 DEFAULT_BUCKETS = 256
 ROWS_PER_BUCKET = 1_000_000
 
@@ -69,9 +71,11 @@ def with_ordinal(
         staged = staged.withColumn("_bucket", F.when(F.col("_bv").isNull(), F.lit(-1)).otherwise(F.lit(0)))
     else:
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = staged.groupBy(*groups).agg(
+        # Materialised once (groups x buckets values) so that the bucket counts and the row
+        # numbering below read the same boundaries, whatever order partial sketches merge in.
+        bounds = materialize(staged.groupBy(*groups).agg(
             F.percentile_approx(F.col("_bv"), probs, 10 * buckets).alias("_bounds")
-        )
+        ))
         staged = staged.join(bounds, on=groups, how="left")
         staged = staged.withColumn(
             "_bucket",

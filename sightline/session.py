@@ -47,13 +47,27 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 _SHIPPED_FLAG = "sightline.package.shipped"
+ARROW_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def cap_arrow_batches(spark: SparkSession) -> None:
+    """Bound each Arrow batch sent to Python workers by bytes as well as by record count.
+
+    Image rows range from 8 KB (32x32 gray as doubles) to over 2 MB (300x300 colour), so the default
+    10,000-record batch would hold up to 20 GB of pixels in one worker. A value the user set is kept.
+    """
+    if not spark.conf.get(ARROW_BATCH_BYTES_CONF, None):
+        spark.conf.set(ARROW_BATCH_BYTES_CONF, str(ARROW_BATCH_BYTES))
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that run its Arrow and pandas stages.
+    """Prepare the session for this package's Arrow and pandas stages.
 
-    An installed package (under site-packages) is left alone; a source checkout is zipped once per
-    application and added with ``addPyFile``, which copies it to every executor.
+    Caps Arrow batches by bytes (see ``cap_arrow_batches``) and makes the package importable by
+    Python workers: an installed package (under site-packages) is left alone; a source checkout is
+    zipped once per application on the driver and added with ``addPyFile``, which is how Spark
+    copies code to every executor.
     """
     import os
     import tempfile
@@ -61,8 +75,12 @@ def ship_package(spark: SparkSession) -> None:
 
     import sightline
 
+    if spark.conf.get(_SHIPPED_FLAG, "") == "true":
+        return
+    cap_arrow_batches(spark)
     pkg_dir = os.path.dirname(os.path.abspath(sightline.__file__))
-    if "site-packages" in pkg_dir or spark.conf.get(_SHIPPED_FLAG, "") == "true":
+    if "site-packages" in pkg_dir:
+        spark.conf.set(_SHIPPED_FLAG, "true")
         return
     bundle_dir = tempfile.mkdtemp(prefix="sightline-bundle-")
     bundle = os.path.join(bundle_dir, "sightline.zip")

@@ -152,7 +152,7 @@ def test_knn_weights_hand_cases(spark):
     assert uni["q"] == pytest.approx(2.0) and dist["q"] == pytest.approx(1.5) and dist["z"] == pytest.approx(1.5)
 
 
-@pytest.mark.parametrize("plan", [{}, {"broadcast_bytes": 0, "block_rows": 7}])
+@pytest.mark.parametrize("plan", [{}, {"broadcast_bytes": 0, "block_rows": 7}, {"broadcast_bytes": 0, "block_bytes": 4 * 8 * 6}])
 def test_knn_join_equals_brute_force(spark, plan):
     rng = np.random.default_rng(7)
     train = rng.integers(0, 3, (30, 4)).astype(float)
