@@ -46,6 +46,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spread_over_slots(df: DataFrame, key: str, sort: bool = False) -> DataFrame:
+    """Rows over at least as many partitions as the session has task slots.
+
+    CPU-heavy stages (pixel kernels, tree and boosting passes) are only as parallel as their input's
+    partitions. Small tables often arrive as one partition (a single Parquet row group, or a shuffle
+    that adaptive execution coalesced), which would run all of that work on one core. Inputs that
+    already have enough partitions, as every large table does, and streams are returned unchanged,
+    so no shuffle is added at scale. Rows are hashed by ``key``; with ``sort`` they are also sorted
+    by it within each partition, which keeps per-partition sampling reproducible. Counting the
+    input's partitions plans it (and, under adaptive execution, runs its shuffle stages), so call
+    this on scans or materialised tables.
+    """
+    if df.isStreaming or key not in df.columns:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    spread = df.repartition(slots, key)
+    return spread.sortWithinPartitions(key) if sort else spread
+
+
 _SHIPPED_FLAG = "sightline.package.shipped"
 ARROW_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 64 * 1024 * 1024

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
-from sightline.session import fresh_table_path, ship_package
+from sightline.session import fresh_table_path, ship_package, spread_over_slots
 from sightline.sources.tables import load, write_table
 
 IMAGE_SUFFIX = ".png"
@@ -84,7 +84,7 @@ def clean_images(files: DataFrame, labels: DataFrame | None = None) -> DataFrame
     eight, and unlabelled files are never decoded.
     """
     ship_package(files.sparkSession)
-    checked = file_checks(files).where(F.col("reason").isNull())
+    checked = spread_over_slots(file_checks(files).where(F.col("reason").isNull()), "origin")
     extra = []
     if labels is not None:
         checked = checked.join(labels.select("split", "id", "label"), ["split", "id"], "inner")
