@@ -86,12 +86,13 @@ def ship_package(spark: SparkSession) -> None:
     """Prepare the session for this package's Arrow and pandas stages.
 
     Caps Arrow batches by bytes (see ``cap_arrow_batches``) and makes the package importable by
-    Python workers: an installed package (under site-packages) is left alone; a source checkout is
-    zipped once per application on the driver and added with ``addPyFile``, which is how Spark
-    copies code to every executor.
+    Python workers. An installed package (under site-packages) is left alone. A source checkout is
+    zipped in memory once per application, written under the session's shared output folder (see
+    ``output_root``) through Hadoop's file system API, and added with ``addPyFile``, which is how
+    Spark copies code to every executor.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     import sightline
@@ -103,14 +104,21 @@ def ship_package(spark: SparkSession) -> None:
     if "site-packages" in pkg_dir:
         spark.conf.set(_SHIPPED_FLAG, "true")
         return
-    bundle_dir = tempfile.mkdtemp(prefix="sightline-bundle-")
-    bundle = os.path.join(bundle_dir, "sightline.zip")
+    buffer = io.BytesIO()
     root = os.path.dirname(pkg_dir)
-    with zipfile.ZipFile(bundle, "w", zipfile.ZIP_DEFLATED) as zf:
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(bundle)
+    target = f"{fresh_table_path(spark, '_code')}/sightline.zip"
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     spark.conf.set(_SHIPPED_FLAG, "true")
