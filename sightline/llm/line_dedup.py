@@ -34,12 +34,12 @@ def _half_keys(words: Column) -> Column:
     return F.array(*keys)
 
 
-def _deletion_keys(words: Column) -> Column:
-    """Keys of the line and of each way to leave out a word: the words left, as a combined hash and a count."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
-    left_out = F.transform(hashes, lambda h: F.struct(whole.bitwiseXOR(h).alias("rest"), (F.size(words) - 1).alias("n")))
-    return F.array_union(F.array(F.struct(whole.alias("rest"), F.size(words).alias("n"))), left_out)
+def _deletion_keys(texts: DataFrame) -> DataFrame:
+    """Keys (rest, n) of each line and of each way to leave out a word: the words left, as a combined hash
+    and a count."""
+    left_out = texts.select("line_key", "first", "whole", F.size("words").alias("n"), F.explode("words").alias("word"))
+    left_out = left_out.select("line_key", "first", F.col("whole").bitwiseXOR(F.xxhash64("word")).alias("rest"), (F.col("n") - 1).alias("n"))
+    return left_out.union(texts.select("line_key", "first", F.col("whole").alias("rest"), F.size("words").alias("n")))
 
 
 def _equal_start(a: Column, b: Column) -> Column:
@@ -73,11 +73,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = sources.dropDuplicates(["doc_key"]).select("doc_key", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted")).select(
         "doc_key", F.col("wanted.line_key").alias("line_key"),
         F.split(F.trim(F.lower(F.element_at("lines", F.col("wanted.line_no") + 1))), r"\s+").alias("words"))
-    texts = stored(texts.select("line_key", "words").join(close, "line_key"), "close_texts")
+    whole = F.aggregate("words", F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(F.xxhash64(word)))
+    texts = stored(texts.select("line_key", "words", whole.alias("whole")).join(close, "line_key"), "close_texts")
 
-    keys = texts.select("line_key", "first", F.explode(_deletion_keys(F.col("words"))).alias("key"))
-    earliest = keys.groupBy("key").agg(F.min(F.struct("first", "line_key")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    pairs = keys.join(earliest, "key").where("line_key <> earliest.line_key").select("line_key", F.col("earliest.line_key").alias("other")).distinct()
+    keys = _deletion_keys(texts)
+    earliest = keys.groupBy("rest", "n").agg(F.min(F.struct("first", "line_key")).alias("earliest"), F.count("*").alias("lines")).where("lines > 1")
+    pairs = keys.join(earliest, ["rest", "n"]).where("line_key <> earliest.line_key").select("line_key", F.col("earliest.line_key").alias("other")).distinct()
     sides = pairs.join(texts.select("line_key", "words"), "line_key").join(texts.select(F.col("line_key").alias("other"), F.col("words").alias("other_words")), "other")
     edited = sides.where(within_one_word(F.col("words"), F.col("other_words"))).select("line_key", F.lit(True).alias("edited")).distinct()
 
