@@ -12,7 +12,7 @@ is not counted among the items.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.tables import row_key, split_words, stored
@@ -63,17 +63,22 @@ def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def _starts(index: DataFrame, order: DataFrame, entry: Column) -> DataFrame:
-    """Where phrases could start according to one of their terms: its postings minus its offset."""
-    lists = order.select("phrase_id", entry["offset"].alias("offset"), entry["term"].alias("term"))
-    return index.join(lists, "term").select("doc_key", "phrase_id", (F.col("pos") - F.col("offset")).alias("start"))
+def _starts(index: DataFrame, order: DataFrame, lists: int) -> DataFrame:
+    """Where phrases can start: places on which the lists of their ``lists`` rarest terms, shifted by the
+    terms' offsets, agree."""
+    rarest = order.select("phrase_id", F.least("length", F.lit(lists)).alias("lists"), F.explode(F.slice("order", 1, lists)).alias("entry"))
+    shifted = index.join(rarest.select("phrase_id", "lists", "entry.offset", "entry.term"), "term")
+    return (
+        shifted.groupBy("doc_key", "phrase_id", "lists", (F.col("pos") - F.col("offset")).alias("start"))
+        .agg(F.count("*").alias("agreed"))
+        .where("agreed >= lists and start >= 0").select("doc_key", "phrase_id", "start")
+    )
 
 
 def exact_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Every occurrence (doc_key, phrase_id, start, length) of the phrases in the indexed documents."""
     order = stored(_by_rarity(index, phrases), "phrase_terms")
-    starts = _starts(index, order, F.col("order")[0])
-    places = stored(starts.where(F.col("start") >= 0), "phrase_starts")
+    places = stored(_starts(index, order, 2), "phrase_starts")
     near = index.join(places.select("doc_key").distinct(), "doc_key", "left_semi")
     wanted = places.join(_terms(phrases), "phrase_id").withColumn("pos", F.col("start") + F.col("offset"))
     return (
@@ -87,9 +92,9 @@ def proximity_matches(index: DataFrame, phrases: DataFrame, span: int = 20) -> D
     """Places (doc_key, phrase_id, pos) of a phrase's rarest term with all its other terms, in any order,
     at most ``span`` words away."""
     order = stored(_by_rarity(index, phrases), "phrase_terms")
-    anchors = _starts(index, order.withColumn("anchor", F.col("order")[0]), F.struct(F.lit(0).alias("offset"), F.col("anchor.term").alias("term")))
+    anchors = index.join(order.select("phrase_id", F.col("order")[0]["term"].alias("term")), "term")
     wanted = (
-        anchors.withColumnRenamed("start", "anchor").join(_terms(phrases).select("phrase_id", "term").distinct(), "phrase_id")
+        anchors.select("doc_key", "phrase_id", F.col("pos").alias("anchor")).join(_terms(phrases).select("phrase_id", "term").distinct(), "phrase_id")
         .withColumn("block", F.explode(F.sequence(F.floor((F.col("anchor") - span) / span), F.floor((F.col("anchor") + span) / span))))
     )
     postings = index.withColumn("block", F.floor(F.col("pos") / span))
