@@ -6,8 +6,9 @@ two sketches agree in a register about as often as the sets overlap. Bands of re
 joint likelihood of the registers discards chance proposals, and the full shingle sets confirm the rest.
 
 Copies with equal shingle sets are one node from the start. Within a band's bucket, documents are first
-compared with one centre; only documents that still lie in different components are compared further, so
-a bucket of thousands of near copies costs one comparison each, and no link between components is skipped.
+compared with one centre, then with a centre of each bucket they are in. Where a bucket still holds more than
+one component, the documents that buckets join are compared in blocks, which return a link per pair of
+components instead of rows for pairs, so that no proposed link between components is skipped.
 
 Texts that are null or hold no word link with nothing. Rows with equal ids and texts get equal results;
 rows with equal ids and other texts are documents of their own.
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,8 @@ REGISTERS = 256
 BAND = 5
 BASE = 1.02
 LEVELS = 4095
+CENTRE_TURNS = 1
+FAMILY_BLOCK = 512
 _CHUNK = 4096
 
 
@@ -120,6 +124,33 @@ def _confirm_batches(percent: int):
     return run
 
 
+def _link_blocks(percent: int):
+    """Compare the sets of two blocks of a family; one link for each pair of components that has any."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.reset_index(drop=True)
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner, shared = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
+        owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+        order = column.argsort(kind="stable")
+        owner, column = owner[order], column[order]
+        left, right = (np.flatnonzero(rows["own"] == rows[c].iloc[0]) for c in ("i", "j"))
+        both = np.zeros((len(left), len(right)), np.float64)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, _CHUNK):
+            low, high = np.searchsorted(column, [start, start + _CHUNK])
+            held = np.zeros((len(sets), _CHUNK), np.float32)
+            held[owner[low:high], column[low:high] - start] = 1
+            both += held[left] @ held[right].T
+        linked = rows["linked"].to_numpy()
+        a, b = np.nonzero((100 * both >= percent * (sizes[left][:, None] + sizes[right] - both)) & (linked[left][:, None] != linked[right]))
+        found = pd.DataFrame({"a": rows["node"].to_numpy()[left[a]], "b": rows["node"].to_numpy()[right[b]], "x": linked[left[a]], "y": linked[right[b]]})
+        return found.drop_duplicates(["x", "y"])[["a", "b"]]
+
+    return run
+
+
 def _ends(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
     """Attach ``columns`` of ``table`` (set_key, ...) to both ends of the pairs."""
     for end in ("a", "b"):
@@ -154,12 +185,35 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     links = stored(confirmed(rows.groupBy("set_key").agg(F.min("centre").alias("b")).where("set_key <> b").withColumnRenamed("set_key", "a")), "centre_links")
     labels = connected_components(links)
-    current = rows.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").select("bucket", "set_key", "n", F.coalesce("component", "set_key").alias("component"))
-    split = current.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    current = stored(current.join(split.select("bucket"), "bucket"), "split_buckets")
-    left, right = (current.select("bucket", F.col("set_key").alias(k), F.col("n").alias(f"n_{k}"), F.col("component").alias(f"in_{k}")) for k in "ab")
-    rest = left.join(right, "bucket").where(f"a < b and in_a <> in_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b").distinct()
-    labels = connected_components(links.union(stored(confirmed(rest), "other_links")))
+    alike = f"in_a <> in_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+
+    def split_buckets() -> DataFrame:
+        """Rows of the buckets that still hold more than one component."""
+        current = rows.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").select("bucket", "set_key", "n", F.coalesce("component", "set_key").alias("component"))
+        split = current.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+        return stored(current.join(split.select("bucket"), "bucket"), "split_buckets")
+
+    def end(current: DataFrame, name: str) -> DataFrame:
+        return current.select("bucket", F.col("set_key").alias(name), F.col("n").alias(f"n_{name}"), F.col("component").alias(f"in_{name}"))
+
+    for turn in range(CENTRE_TURNS):
+        current = split_buckets()
+        centre = current.groupBy("bucket").agg(F.min_by(F.struct("set_key", "n", "component"), F.xxhash64("bucket", "set_key", F.lit(turn))).alias("c"))
+        pairs = end(current, "a").join(end(centre.select("bucket", "c.*"), "b"), "bucket").where(alike)
+        links = links.union(stored(confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "centre_links"))
+        labels = connected_components(links)
+
+    current = split_buckets()
+    centre = current.groupBy("bucket").agg(F.min("set_key").alias("b"))
+    families = connected_components(current.join(centre, "bucket").select(F.col("set_key").alias("a"), "b").distinct())
+    members = stored(families.join(current.select(F.col("set_key").alias("node"), F.col("component").alias("linked")).distinct(), "node"), "families")
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
+    placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("component", "node", "linked", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    sets_in = placed.join(shingles.withColumnRenamed("set_key", "node"), "node")
+    rest = sets_in.groupBy("component", "i", "j").applyInPandas(_link_blocks(percent), "a long, b long")
+    labels = connected_components(links.union(stored(rest, "family_links")))
 
     groups = sketches.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     first = groups.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
