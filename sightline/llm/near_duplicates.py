@@ -6,8 +6,7 @@ two sketches agree in a register about as often as the sets overlap. Bands of re
 joint likelihood of the registers discards chance proposals, and the full shingle sets confirm the rest.
 
 Copies with equal shingle sets are one node from the start. Within a band's bucket, documents are first
-compared with one centre, then with a centre of each bucket they are in. Where a bucket still holds more than
-one component, the documents that buckets join are compared in blocks, which return a link per pair of
+compared with one centre. Where a bucket still holds more than one component, the documents that buckets join are compared in blocks, which return a link per pair of
 components instead of rows for pairs, so that no proposed link between components is skipped.
 
 Texts that are null or hold no word link with nothing. Rows with equal ids and texts get equal results;
@@ -35,7 +34,6 @@ REGISTERS = 256
 BAND = 5
 BASE = 1.02
 LEVELS = 4095
-CENTRE_TURNS = 1
 FAMILY_BLOCK = 512
 _CHUNK = 4096
 
@@ -185,25 +183,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     links = stored(confirmed(rows.groupBy("set_key").agg(F.min("centre").alias("b")).where("set_key <> b").withColumnRenamed("set_key", "a")), "centre_links")
     labels = connected_components(links)
-    alike = f"in_a <> in_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-
-    def split_buckets() -> DataFrame:
-        """Rows of the buckets that still hold more than one component."""
-        current = rows.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").select("bucket", "set_key", "n", F.coalesce("component", "set_key").alias("component"))
-        split = current.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-        return stored(current.join(split.select("bucket"), "bucket"), "split_buckets")
-
-    def end(current: DataFrame, name: str) -> DataFrame:
-        return current.select("bucket", F.col("set_key").alias(name), F.col("n").alias(f"n_{name}"), F.col("component").alias(f"in_{name}"))
-
-    for turn in range(CENTRE_TURNS):
-        current = split_buckets()
-        centre = current.groupBy("bucket").agg(F.min_by(F.struct("set_key", "n", "component"), F.xxhash64("bucket", "set_key", F.lit(turn))).alias("c"))
-        pairs = end(current, "a").join(end(centre.select("bucket", "c.*"), "b"), "bucket").where(alike)
-        links = links.union(stored(confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "centre_links"))
-        labels = connected_components(links)
-
-    current = split_buckets()
+    # Only buckets that still hold more than one component can hide a link.
+    current = rows.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").select("bucket", "set_key", F.coalesce("component", "set_key").alias("component"))
+    split = current.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    current = stored(current.join(split.select("bucket"), "bucket"), "split_buckets")
     centre = current.groupBy("bucket").agg(F.min("set_key").alias("b"))
     families = connected_components(current.join(centre, "bucket").select(F.col("set_key").alias("a"), "b").distinct())
     members = stored(families.join(current.select(F.col("set_key").alias("node"), F.col("component").alias("linked")).distinct(), "node"), "families")
