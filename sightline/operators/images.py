@@ -191,6 +191,22 @@ def _resize_udf(plane: pd.Series, h: pd.Series, w: pd.Series, factor: pd.Series)
     ])
 
 
+@pandas_udf(ArrayType(DoubleType()))
+def _fit_udf(plane: pd.Series, h: pd.Series, w: pd.Series, out_h: pd.Series, out_w: pd.Series) -> pd.Series:
+    return pd.Series([
+        p if (a, b) == (c, d) else _resize_plane(np.asarray(p, dtype=np.float64), int(a), int(b), int(c), int(d))
+        for p, a, b, c, d in zip(plane, h, w, out_h, out_w)
+    ])
+
+
+def fit_to_shape(images: DataFrame, shape: DataFrame, plane: str = "pixels") -> DataFrame:
+    """Bring 0-255 planes to the one height and width in ``shape``; planes of that size are unchanged."""
+    ship_package(images.sparkSession)
+    target = F.broadcast(shape.select(F.col("height").alias("_h"), F.col("width").alias("_w")))
+    fitted = images.crossJoin(target).withColumn(plane, _fit_udf(F.col(plane).cast("array<double>"), "height", "width", "_h", "_w"))
+    return fitted.withColumns({"height": F.col("_h"), "width": F.col("_w")}).drop("_h", "_w")
+
+
 def resize_bilinear(images: DataFrame, factor: int, plane: str = "gray", out: str = "resized") -> DataFrame:
     """Resize 0-255 planes to side // factor with a triangle filter widened by the scale.
 

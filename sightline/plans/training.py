@@ -145,8 +145,9 @@ def knn_holdout_eval(spark, data_dir, k: int = 4, seed: int = 42, test_share: fl
 
 
 def fold_vectors(spark, data_dir, k: int = 5, seed: int = 42) -> DataFrame:
+    """Train vectors with their folds, which are dealt over all labelled train images, whatever their size."""
     vectors = train_rows(pooled_vectors(spark, data_dir))
-    folds = assign_folds(vectors.select("id"), k, seed)
+    folds = assign_folds(train_rows(labelled_images(spark, data_dir)).select("id"), k, seed)
     return materialize(vectors.join(folds, "id"))
 
 
@@ -195,7 +196,7 @@ def out_of_fold_predict_job(spark, data_dir, k: int = 5, neighbors: int = 4, p:
 
     from sightline.session import output_root
 
-    params = {"folds": k, "neighbors": neighbors, "p": p, "weights": weights, "pool": POOL_FACTOR, "seed": 42}
+    params = {"folds": k, "neighbors": neighbors, "p": p, "weights": weights, "pool": POOL_FACTOR, "seed": 42, "folds_over": "all sizes"}
     key = prediction_cache_key(pooled_vectors(spark, data_dir), params)
     path = f"{(cache_root or output_root(spark)).rstrip('/')}/oof_cache/{key}"
     try:

@@ -9,15 +9,14 @@ from sightline.sources.tables import load
 
 # Zone-less log timestamp, with a space or an ISO 'T' between date and time.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_log_time(col: Column) -> Column:
-    """Parse log time text to ``timestamp_ntz``; empty, null or malformed text gives null."""
+    """Parse log time text to ``timestamp_ntz``; empty, null or malformed text and impossible dates give null."""
     text = F.trim(col)
     return F.when(
         text.rlike(TIMESTAMP_PATTERN),
-        F.to_timestamp_ntz(F.regexp_replace(text, "T", " "), F.lit(TIMESTAMP_FORMAT)),
+        F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"),
     )
 
 
