@@ -7,21 +7,27 @@ from pyspark.sql import functions as F
 
 from sightline.llm.tables import stored
 
+ROWS_PER_FILE = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every linked node: (node, component) for links (a, b).
 
     Every round takes the smallest label among a node's neighbours and then the label of that label, so
-    that long chains shorten by half. Labels stay in Spark tables; only the count of changes is read.
+    that long chains shorten by half. Labels stay in Spark tables; only the count of changes is read. Each
+    round writes as few files as the number of links asks for, so that small graphs take short rounds.
     """
     both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
     edges = stored(both, "links")
-    labels = stored(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("component")).withColumnRenamed("a", "node"), "labels")
+    files = 1 + edges.count() // ROWS_PER_FILE
+    labels = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("component")).withColumnRenamed("a", "node")
+    labels = stored(labels.coalesce(files), "labels")
     while True:
         near = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))
         lower = labels.join(near, labels["node"] == near["a"]).select("node", F.col("component").alias("old"), F.least("component", "near").alias("up"))
         above = labels.select(F.col("node").alias("up"), F.col("component").alias("top"))
-        step = stored(lower.join(above, "up", "left").select("node", "old", F.least("up", "top").alias("component")), "labels")
+        lowest = lower.join(above, "up", "left").select("node", "old", F.least("up", "top").alias("component"))
+        step = stored(lowest.coalesce(files), "labels")
         labels = step.select("node", "component")
         if step.where("component <> old").isEmpty():
             return labels
