@@ -1,20 +1,22 @@
 """Repeated lines across documents by a deletion-neighbourhood join, in DataFrame operations.
 
 Lines are compared by their words. Equal lines meet on one hash. A line of at least ``EDIT_WORDS`` words
-also matches lines that differ by one word put in, left out or exchanged: each line emits a hashed key for
-itself and for every way of leaving out one word, equal keys join, and the word-level edit distance is then
-verified. Of all matching lines the earliest (by document id, then position) is kept.
+also matches lines that differ by one word put in, left out or exchanged.
+
+Each line emits a key for itself and for every way of leaving out one word, a hash of the words left in their
+order. Lines with the same key and the same place left out differ by an exchanged word; a line whose key is
+another line's whole text has a word more. So all lines that meet are true matches, and the earliest of them
+(by document id, then position) stands for all. A line is repeated if any match comes before it.
 
 Only lines that share an intact half with another line emit their deletion keys: one edit always leaves
 the words before or after the middle untouched, so this drops no match.
 
-Lines of fewer than ``MIN_WORDS`` words carry too little to be called copies and always stay. Null texts
-stay null, empty texts stay empty. Rows with equal ids and texts are treated alike.
+Lines of fewer than ``MIN_WORDS`` words carry too little to be called copies and always stay. Null texts stay null, empty texts stay empty. Rows with equal ids and texts are treated alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.tables import row_key, stored
@@ -24,82 +26,90 @@ MIN_WORDS = 4
 EDIT_WORDS = 8
 
 
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+
+
 def _half_keys(words: Column) -> Column:
-    """Hashes of the leading and trailing halves, for partners of equal, greater and smaller length."""
+    """Hashes of the leading and trailing halves, for partners of equal, greater and smaller length; none for
+    one or two words, which have no halves to tell them apart."""
     keys = []
     for shorter in (F.size(words), F.size(words) - 1):
         half = F.floor(shorter / 2).cast("int")
         keys += [F.xxhash64(shorter, F.lit("head"), F.slice(words, F.lit(1), half)),
                  F.xxhash64(shorter, F.lit("tail"), F.slice(words, F.size(words) - (shorter - half) + 1, shorter - half))]
-    return F.array(*keys)
+    return F.when(F.size(words) > 2, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Keys (rest, n) of each line and of each way to leave out a word: the words left, as a combined hash
-    and a count."""
-    left_out = texts.select("line_key", "first", "whole", F.size("words").alias("n"), F.explode("words").alias("word"))
-    left_out = left_out.select("line_key", "first", F.col("whole").bitwiseXOR(F.xxhash64("word")).alias("rest"), (F.col("n") - 1).alias("n"))
-    return left_out.union(texts.select("line_key", "first", F.col("whole").alias("rest"), F.size("words").alias("n")))
-
-
-def _equal_start(a: Column, b: Column) -> Column:
-    """How many leading words two lines share."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first = F.array_position(same, False)
-    return F.when(first == 0, F.size(same)).otherwise(first - 1)
-
-
-def within_one_word(a: Column, b: Column) -> Column:
-    """Whether one word put in, left out or exchanged, or none, turns line ``a`` into ``b``."""
-    longest = F.greatest(F.size(a), F.size(b))
-    return _equal_start(a, b) + _equal_start(F.reverse(a), F.reverse(b)) >= longest - 1
+    """Keys (rest, place) of each of the ``texts`` (line_key, first, words): a hash of the words left in order,
+    and which word was left out, -1 for none."""
+    # An empty word after the last stands for leaving out none.
+    each = texts.select("line_key", "first", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("place", "word"))
+    is_word = F.col("word") != ""
+    each = each.withColumns({"here": F.when(is_word, F.xxhash64("word", "place")).otherwise(F.lit(0)),
+                             "moved": F.when(is_word, F.xxhash64("word", F.col("place") - 1)).otherwise(F.lit(0))})
+    line = Window.partitionBy("line_key").orderBy("place")
+    so_far, whole = line.rowsBetween(Window.unboundedPreceding, 0), line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    each = each.withColumns({"before": F.bit_xor("here").over(so_far), "after": F.bit_xor("moved").over(so_far), "all": F.bit_xor("moved").over(whole)})
+    rest = F.col("before").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("after")).bitwiseXOR(F.col("all"))
+    # After the last word nothing moves, so that the key of the empty word is the whole line's.
+    return each.select("line_key", "first", rest.alias("rest"), F.when(is_word, F.col("place")).otherwise(-1).alias("place"))
+
+
+def _edited_lines(texts: DataFrame) -> DataFrame:
+    """Lines (line_key, earliest) with an earlier line one word away, and the place of the earliest such line."""
+    keys = stored(_deletion_keys(texts), "deletion_keys")
+    met = keys.groupBy("rest", "place").agg(F.min("first").alias("earliest"), F.count("*").alias("lines"))
+    met = met.groupBy("rest").agg(F.collect_list(F.struct("earliest", "place")).alias("met"), F.sum("lines").alias("lines")).where("lines > 1").drop("lines")
+    true_match = lambda other: (other.earliest < F.col("first")) & ((other.place == F.col("place")) | (other.place == -1) | (F.col("place") == -1))
+    found = keys.join(stored(met, "met_lines"), "rest").select("line_key", F.array_min(F.filter("met", true_match)).earliest.alias("earliest"))
+    return found.where("earliest is not null").groupBy("line_key").agg(F.min("earliest").alias("earliest"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines to remove from ``docs`` (doc_id, text): (doc_key, line_no), every match but the earliest."""
-    lines = docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.withColumn("line", F.trim(F.lower("line"))).withColumn("words", F.split("line", r"\s+")).where(F.size("words") >= MIN_WORDS)
+    """Lines to remove from ``docs`` (doc_id, text), every match but the earliest: doc_key, line_no, n_chars
+    and source_key, the document that holds the earliest match."""
+    lines = docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), "text").select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    words = lines.where(F.col("line").rlike(r"\S")).select("doc_id", "line_no", "doc_key", F.length("line").alias("n_chars"), _words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS)
     place = F.struct("doc_id", "line_no", "doc_key")
-    keyed = stored(words.select(F.xxhash64("line").alias("line_key"), "doc_id", "line_no", "doc_key",
+    keyed = stored(words.select(F.xxhash64("words").alias("line_key"), "doc_id", "line_no", "doc_key", "n_chars",
                                 F.when(F.size("words") >= EDIT_WORDS, _half_keys(F.col("words"))).alias("halves")), "lines")
-    firsts = keyed.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("halves").alias("halves"))
+    firsts = keyed.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("halves").alias("halves"))
     firsts = stored(firsts, "distinct_lines")
 
     halves = firsts.where("halves is not null").select("line_key", F.explode(F.array_distinct("halves")).alias("half"))
     common = halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low <> high")
-    close = stored(halves.join(common.select("half"), "half").select("line_key").distinct().join(firsts.select("line_key", "first"), "line_key"), "close_lines")
+    near = halves.join(common.select("half"), "half").select("line_key").union(firsts.where(F.size("halves") == 0).select("line_key"))
+    close = stored(near.distinct().join(firsts.select("line_key", "first"), "line_key"), "close_lines")
     sources = docs.withColumn("doc_key", row_key("doc_id", "text")).select("doc_key", "text").join(
-        close.groupBy("first.doc_key").agg(F.collect_list(F.struct("first.line_no", "line_key")).alias("wanted")), "doc_key")
-    texts = sources.dropDuplicates(["doc_key"]).select("doc_key", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted")).select(
-        "doc_key", F.col("wanted.line_key").alias("line_key"),
-        F.split(F.trim(F.lower(F.element_at("lines", F.col("wanted.line_no") + 1))), r"\s+").alias("words"))
-    whole = F.aggregate("words", F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(F.xxhash64(word)))
-    texts = stored(texts.select("line_key", "words", whole.alias("whole")).join(close, "line_key"), "close_texts")
-
-    keys = _deletion_keys(texts)
-    earliest = keys.groupBy("rest", "n").agg(F.min(F.struct("first", "line_key")).alias("earliest"), F.count("*").alias("lines")).where("lines > 1")
-    pairs = keys.join(earliest, ["rest", "n"]).where("line_key <> earliest.line_key").select("line_key", F.col("earliest.line_key").alias("other")).distinct()
-    sides = pairs.join(texts.select("line_key", "words"), "line_key").join(texts.select(F.col("line_key").alias("other"), F.col("words").alias("other_words")), "other")
-    edited = sides.where(within_one_word(F.col("words"), F.col("other_words"))).select("line_key", F.lit(True).alias("edited")).distinct()
-
-    repeated = stored(firsts.join(edited, "line_key", "left").where("copies > 1 or edited").select("line_key", "first", "edited"), "repeated_lines")
+        close.groupBy("first.doc_key").agg(F.collect_list(F.struct("first", "line_key")).alias("wanted")), "doc_key")
+    texts = sources.dropDuplicates(["doc_key"]).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted")).select(
+        "wanted.line_key", "wanted.first", _words(F.element_at("lines", F.col("wanted.first.line_no") + 1)).alias("words"))
+    edited = _edited_lines(stored(texts, "close_texts"))
+
+    repeated = stored(firsts.join(edited, "line_key", "left").where("copies > 1 or earliest is not null").select("line_key", "first", "earliest"), "repeated_lines")
     found = keyed.drop("halves").join(repeated, "line_key")
-    return found.where(F.col("edited").isNotNull() | ~F.struct("doc_id", "line_no", "doc_key").eqNullSafe(F.col("first"))).select("doc_key", "line_no").distinct()
+    found = found.where(F.col("earliest").isNotNull() | ~place.eqNullSafe(F.col("first")))
+    return found.select("doc_key", "line_no", "n_chars", F.least("first", "earliest").doc_key.alias("source_key")).distinct()
+
+
+def _without(text: Column, line_numbers: Column) -> Column:
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(line_numbers, i)), "\n")
 
 
 def remove_repeated_lines(docs: DataFrame, most_removed: float = 1.0) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``; adds ``n_lines`` and ``n_removed``.
 
-    A document that would lose more than the share ``most_removed`` of its characters is left whole: it is
-    a copy of a document rather than a carrier of repeated lines. ``n_chars``, where present, follows the text.
+    A document that would lose more than the share ``most_removed`` of its characters is left whole.
+    ``n_chars``, where present, follows the text.
     """
-    removed = repeated_lines(docs.select("doc_id", "text")).groupBy(F.col("doc_key").alias("__doc_key")).agg(F.collect_list("line_no").alias("__removed"))
+    repeated = repeated_lines(docs.select("doc_id", "text"))
+    removed = repeated.groupBy(F.col("doc_key").alias("__doc_key")).agg(F.collect_list("line_no").alias("__removed"))
     joined = docs.join(stored(removed, "removed_lines"), row_key("doc_id", "text") == F.col("__doc_key"), "left")
-    lines = F.split("text", "\n")
-    rest = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("__removed", i)), "\n")
-    joined = joined.withColumn("__rest", F.when(F.col("__removed").isNotNull(), rest))
+    joined = joined.withColumn("__rest", F.when(F.col("__removed").isNotNull(), _without(F.col("text"), F.col("__removed"))))
     cut = F.col("__rest").isNotNull() & (F.length("__rest") >= F.length("text") * (1 - most_removed))
-    columns = {"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.when(cut, F.size("__removed")).otherwise(0)}
+    columns = {"n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)), "n_removed": F.when(cut, F.size("__removed")).otherwise(0)}
     out = joined.withColumns({"__cut": cut, **columns})
     out = out.withColumn("text", F.when(F.col("__cut"), F.col("__rest")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

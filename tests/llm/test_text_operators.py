@@ -137,6 +137,30 @@ def test_repeated_lines_keep_the_earliest_with_one_edited_word(spark):
     assert {r.doc_id: r.text for r in whole.collect()}[2] == texts[2]
 
 
+def test_repeated_lines_equal_brute_force_where_both_ends_vary(spark):
+    core = " ".join(words(1, 8, 5000))
+    draw, texts = random.Random(3), [f"x {core}", f"y {core}", f"{core} u", f"{core} v"]
+    for _ in range(150):
+        line = words(draw.randrange(4), 14, 5000)
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(line))
+            line[at : at + draw.randrange(2)] = draw.choice([[], ["new"], [f"n{draw.randrange(9)}"]])
+        texts.append(" ".join(line))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a):
+            last, row[0] = row[0], i + 1
+            for j, y in enumerate(b):
+                last, row[j + 1] = row[j + 1], min(row[j + 1] + 1, row[j] + 1, last + (x != y))
+        return row[-1]
+
+    split = [t.split() for t in texts]
+    expected = ["" if any(distance(a, b) <= 1 for b in split[:i]) else " ".join(a) for i, a in enumerate(split)]
+    found = [r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()]
+    assert found == expected and found[:4] == [texts[0], "", texts[2], ""]
+
+
 def test_language_uses_text_markup_and_host(spark):
     # Two made-up languages with letters of their own.
     make = lambda letters, seed: " ".join("".join(random.Random(f"{letters}{seed}{i}").choices(letters, k=5)) for i in range(40))
