@@ -1,7 +1,8 @@
 """Repeated lines across documents by a deletion-neighbourhood join, in DataFrame operations.
 
-Lines are compared by their words. Equal lines meet on one hash. A line of at least ``EDIT_WORDS`` words
-also matches lines that differ by one word put in, left out or exchanged.
+Lines are compared by their words; in scripts written without spaces every character is a word. Equal lines
+of any length meet on one hash. Lines also match that differ by one word put in, left out or exchanged, if the
+words they share hold at least ``EDIT_CHARS`` characters: below that, one word is too much of a line.
 
 Each line emits a key for itself and for every way of leaving out one word, a hash of the words left in their
 order. Lines with the same key and the same place left out differ by an exchanged word; a line whose key is
@@ -11,7 +12,7 @@ another line's whole text has a word more. So all lines that meet are true match
 Only lines that share an intact half with another line emit their deletion keys: one edit always leaves
 the words before or after the middle untouched, so this drops no match.
 
-Lines of fewer than ``MIN_WORDS`` words carry too little to be called copies and always stay. Null texts stay null, empty texts stay empty. Rows with equal ids and texts are treated alike.
+Null texts stay null, empty texts stay empty. Rows with equal ids and texts are treated alike.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 from sightline.llm.tables import row_key, stored
 from sightline.sources.tables import load
 
-MIN_WORDS = 4
-EDIT_WORDS = 8
+EDIT_CHARS = 20
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = r"([\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _UNSPACED, " $1 "), r"\s+"), "")
 
 
 def _half_keys(words: Column) -> Column:
@@ -45,7 +47,7 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     """Keys (rest, place) of each of the ``texts`` (line_key, first, words): a hash of the words left in order,
     and which word was left out, -1 for none."""
     # An empty word after the last stands for leaving out none.
-    each = texts.select("line_key", "first", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("place", "word"))
+    each = texts.select("line_key", "first", F.length(F.array_join("words", "")).alias("chars"), F.posexplode(F.concat("words", F.array(F.lit("")))).alias("place", "word"))
     is_word = F.col("word") != ""
     each = each.withColumns({"here": F.when(is_word, F.xxhash64("word", "place")).otherwise(F.lit(0)),
                              "moved": F.when(is_word, F.xxhash64("word", F.col("place") - 1)).otherwise(F.lit(0))})
@@ -54,7 +56,7 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     each = each.withColumns({"before": F.bit_xor("here").over(so_far), "after": F.bit_xor("moved").over(so_far), "all": F.bit_xor("moved").over(whole)})
     rest = F.col("before").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("after")).bitwiseXOR(F.col("all"))
     # After the last word nothing moves, so that the key of the empty word is the whole line's.
-    return each.select("line_key", "first", rest.alias("rest"), F.when(is_word, F.col("place")).otherwise(-1).alias("place"))
+    return each.where(F.col("chars") - F.length("word") >= EDIT_CHARS).select("line_key", "first", rest.alias("rest"), F.when(is_word, F.col("place")).otherwise(-1).alias("place"))
 
 
 def _edited_lines(texts: DataFrame) -> DataFrame:
@@ -71,10 +73,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove from ``docs`` (doc_id, text), every match but the earliest: doc_key, line_no, n_chars
     and source_key, the document that holds the earliest match."""
     lines = docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), "text").select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.where(F.col("line").rlike(r"\S")).select("doc_id", "line_no", "doc_key", F.length("line").alias("n_chars"), _words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS)
+    words = lines.where(F.col("line").rlike(r"\S")).select("doc_id", "line_no", "doc_key", F.length("line").alias("n_chars"), _words(F.col("line")).alias("words"))
     place = F.struct("doc_id", "line_no", "doc_key")
     keyed = stored(words.select(F.xxhash64("words").alias("line_key"), "doc_id", "line_no", "doc_key", "n_chars",
-                                F.when(F.size("words") >= EDIT_WORDS, _half_keys(F.col("words"))).alias("halves")), "lines")
+                                F.when(F.col("n_chars") >= EDIT_CHARS, _half_keys(F.col("words"))).alias("halves")), "lines")
     firsts = keyed.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("halves").alias("halves"))
     firsts = stored(firsts, "distinct_lines")
 

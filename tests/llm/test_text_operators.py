@@ -132,11 +132,19 @@ def test_repeated_lines_keep_the_earliest_with_one_edited_word(spark):
     edited, shorter = line[:4] + ["changed"] + line[5:], line[:2] + line[3:]
     texts = ["\n".join([" ".join(line), "short", "own first line here"]), "\n".join([" ".join(edited), "short", " ".join(other)]), " ".join(shorter), " ".join(other) + "\nkept", *ODD]
     found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
-    assert found == {0: texts[0], 1: f"short\n{' '.join(other)}", 2: "", 3: "kept", **{i + 4: t for i, t in enumerate(ODD)}}
+    assert found == {0: texts[0], 1: " ".join(other), 2: "", 3: "kept", **{i + 4: t for i, t in enumerate(ODD)}}
     whole = line_dedup.remove_repeated_lines(table(spark, texts), most_removed=0.5)
     assert {r.doc_id: r.text for r in whole.collect()}[2] == texts[2]
 
 
+def test_repeated_lines_of_any_length_and_script(spark):
+    chinese = "".join(chr(0x4E00 + 7 * i) for i in range(30))
+    texts = ["All rights reserved.\nsee page 5", "own\nall rights  reserved.\nsee page 6", chinese, chinese, chinese[:9] + "x" + chinese[10:], "several longer words stand here", "several longer words stood here",
+             "https://example.org/a-long-address", "https://example.org/another-address"]
+    found = [r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [texts[0], "own\nsee page 6", chinese, "", "", texts[5], "", *texts[7:]]
+
+
 def test_repeated_lines_equal_brute_force_where_both_ends_vary(spark):
     core = " ".join(words(1, 8, 5000))
     draw, texts = random.Random(3), [f"x {core}", f"y {core}", f"{core} u", f"{core} v"]
