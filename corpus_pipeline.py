@@ -23,8 +23,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that earlier documents hold; a document made mostly of them is left to the next stage."""
-    return remove_repeated_lines(docs, most_removed=0.5).select(docs.columns)
+    """Cut lines that earlier lines hold; copies of one document stay recognisable for the next stage."""
+    return remove_repeated_lines(docs, leave_copies=True).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

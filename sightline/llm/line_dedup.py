@@ -100,13 +100,45 @@ def _without(text: Column, line_numbers: Column) -> Column:
     return F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(line_numbers, i)), "\n")
 
 
-def remove_repeated_lines(docs: DataFrame, most_removed: float = 1.0) -> DataFrame:
+def _shingles(words: Column, size: int) -> Column:
+    """Hashes of all runs of ``size`` words; a shorter text is one run."""
+    runs = F.arrays_zip(*[F.slice(words, F.lit(i + 1), F.greatest(F.size(words), F.lit(1))).alias(f"w{i}") for i in range(size)])
+    return F.transform(F.slice(runs, F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))), lambda run: F.xxhash64(run))
+
+
+def copied_documents(docs: DataFrame, repeated: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Documents (doc_key, source_key) that are copies of one earlier document.
+
+    Most of a copy's text is lines of its source, and as the two stand once all other ``repeated`` lines are
+    cut, their ``size``-word shingles overlap by ``percent`` in a hundred. A source is no copy itself.
+    """
+    shares = repeated.where("doc_key <> source_key").groupBy("doc_key", "source_key").agg(F.sum("n_chars").alias("shared"))
+    main = shares.groupBy("doc_key").agg(F.max_by("source_key", F.struct("shared", "source_key")).alias("source_key"), F.max("shared").alias("shared"))
+    texts = docs.select(row_key("doc_id", "text").alias("doc_key"), "text").dropDuplicates(["doc_key"])
+    likely = stored(texts.select("doc_key", F.length("text").alias("n")).join(main, "doc_key").where("2 * shared > n").select("doc_key", "source_key"), "likely_copies")
+
+    wanted = likely.union(likely.select("source_key", F.lit(None).cast("long")).distinct())
+    cut = wanted.join(repeated.withColumnRenamed("source_key", "from_key"), "doc_key", "left").groupBy("doc_key", "source_key").agg(
+        F.collect_list(F.when(~F.col("from_key").eqNullSafe(F.col("source_key")), F.col("line_no"))).alias("cut"))
+    words = cut.join(texts, "doc_key").select("doc_key", "source_key", F.array_remove(F.split(F.lower(_without(F.col("text"), F.col("cut"))), r"\s+"), "").alias("words"))
+    sets = stored(words.select("doc_key", "source_key", F.array_distinct(_shingles(F.col("words"), size)).alias("own")), "copy_shingles")
+    pairs = sets.where("source_key is not null").join(sets.where("source_key is null").select(F.col("doc_key").alias("source_key"), F.col("own").alias("other")), "source_key")
+    both = F.size(F.array_intersect("own", "other"))
+    copies = stored(pairs.where(100 * both >= percent * (F.size("own") + F.size("other") - both)).select("doc_key", "source_key"), "copied_documents")
+    return copies.join(copies.select(F.col("doc_key").alias("source_key")), "source_key", "left_anti")
+
+
+def remove_repeated_lines(docs: DataFrame, most_removed: float = 1.0, leave_copies: bool = False) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``; adds ``n_lines`` and ``n_removed``.
 
-    A document that would lose more than the share ``most_removed`` of its characters is left whole.
-    ``n_chars``, where present, follows the text.
+    A document that would lose more than the share ``most_removed`` of its characters is left whole. With
+    ``leave_copies`` a copy of one earlier document keeps the lines it has from there, so that the two can
+    still be recognised as near duplicates. ``n_chars``, where present, follows the text.
     """
     repeated = repeated_lines(docs.select("doc_id", "text"))
+    if leave_copies:
+        repeated = stored(repeated, "found_lines")
+        repeated = repeated.join(copied_documents(docs, repeated), ["doc_key", "source_key"], "left_anti")
     removed = repeated.groupBy(F.col("doc_key").alias("__doc_key")).agg(F.collect_list("line_no").alias("__removed"))
     joined = docs.join(stored(removed, "removed_lines"), row_key("doc_id", "text") == F.col("__doc_key"), "left")
     joined = joined.withColumn("__rest", F.when(F.col("__removed").isNotNull(), _without(F.col("text"), F.col("__removed"))))

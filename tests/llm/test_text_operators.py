@@ -169,6 +169,18 @@ def test_repeated_lines_equal_brute_force_where_both_ends_vary(spark):
     assert found == expected and found[:4] == [texts[0], "", texts[2], ""]
 
 
+def test_only_copies_of_one_document_keep_their_repeated_lines(spark):
+    import corpus_pipeline
+
+    line = lambda i: " ".join(words(i, 12, 5000))
+    first, second = [line(i) for i in range(10)], [line(0), *[line(i) for i in range(20, 30)]]
+    mixed = first[:5] + second[1:6] + [line(40)]
+    texts = ["\n".join(x) for x in (first, second, mixed, second, [*first[:6], *[line(i) for i in range(50, 54)]])]
+    found = [r.text for r in corpus_pipeline.drop_repeated_lines(spark, table(spark, texts), "").orderBy("doc_id").collect()]
+    own = "\n".join(second[1:])
+    assert found == [texts[0], own, line(40), own, "\n".join(line(i) for i in range(50, 54))]
+
+
 def test_language_uses_text_markup_and_host(spark):
     # Two made-up languages with letters of their own.
     make = lambda letters, seed: " ".join("".join(random.Random(f"{letters}{seed}{i}").choices(letters, k=5)) for i in range(40))
