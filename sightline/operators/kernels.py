@@ -419,8 +419,8 @@ def slic_labels(rgb: np.ndarray, segments: int, compactness: float = 10.0, itera
     return labels.reshape(h, w)
 
 
-def superpixel_means(rgb: np.ndarray, gray: np.ndarray, width: int) -> np.ndarray:
-    """Mean R, G, B and gray per SLIC segment, segment-major, padded or cut to ``width`` values."""
+def superpixel_means(rgb: np.ndarray, gray: np.ndarray) -> np.ndarray:
+    """Mean R, G, B and gray of every SLIC segment, segment-major."""
     h, w, _ = rgb.shape
     segments = max(10, int(h * w / 100))
     labels = slic_labels(rgb, segments)
@@ -428,7 +428,4 @@ def superpixel_means(rgb: np.ndarray, gray: np.ndarray, width: int) -> np.ndarra
     for k in np.unique(labels):
         m = labels == k
         feats.extend([*rgb[m].mean(0), gray[m].mean()])
-    out = np.zeros(width)
-    vals = np.array(feats[:width])
-    out[:vals.size] = vals
-    return out
+    return np.array(feats)

@@ -338,3 +338,16 @@ def test_untried_candidates(spark):
                                   "trainer string, load_rgb boolean, downsample_factor bigint, model_params map<string,string>")
     left = ex.untried(cands, trials).collect()
     assert [r["model_params"]["a"] for r in left] == ["1.0"]
+
+
+def test_superpixel_means_cover_every_segment(spark):
+    from sightline.operators import kernels
+    from sightline.operators.features import superpixel_features
+
+    pixels = np.random.default_rng(0).integers(0, 256, (36, 36, 3)).astype(float)
+    images = spark.createDataFrame([(pixels.ravel().tolist(), 36, 36, 3)], "pixels array<double>, height int, width int, channels int")
+    found = np.array(superpixel_features(images).first().features).reshape(-1, 4)
+    labels = kernels.slic_labels(pixels / 255, 12)
+    expected = [(pixels[labels == k] / 255).mean(0) for k in np.unique(labels)]
+    assert len(expected) == 16
+    np.testing.assert_allclose(found[:, :3], expected)
