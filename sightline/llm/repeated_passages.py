@@ -6,6 +6,10 @@ dropped; the others are sorted by their words over all partitions, neighbours ar
 extended right and left. A passage of at least ``PASSAGE`` words holds a selected position, and long passages
 hold one after another, so that the matches join up to the whole passage.
 
+Sorted neighbours are not all partners: a frequent run has suffixes with other text on the left between two
+copies. So every run of ``PASSAGE`` words around a kept suffix is also grouped by its hash. The groups hold all
+documents that share the run, and give each the smallest doc_id among the others.
+
 Sorting spreads a passage that very many documents share over partitions; the few rows on either side of
 each partition's borders are compared in a second pass.
 
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.tables import row_key, stored
-from sightline.llm.words import WordHashes, runs
+from sightline.llm.words import _MIX, WordHashes, mix, runs
 from sightline.session import ship_package
 from sightline.sources.tables import load
 
@@ -35,12 +39,21 @@ _SUFFIX = "gram long, right binary, left binary, doc_id long, pos int"
 
 
 def selected_positions(grams: np.ndarray) -> np.ndarray:
-    """Position of the smallest run hash in every window of runs; the leftmost of equal ones."""
+    """Position of the smallest run hash for every window of runs; the leftmost of equal ones."""
     if len(grams) < WINDOW:
         return np.zeros(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
     found = [windows[i : i + 65536].argmin(axis=1) + np.arange(i, min(i + 65536, len(windows))) for i in range(0, len(windows), 65536)]
-    return np.unique(np.concatenate(found))
+    return np.concatenate(found)
+
+
+def passage_hashes(grams: np.ndarray) -> np.ndarray:
+    """One hash per run of ``PASSAGE`` words, from the hashes of shorter runs that cover it."""
+    count = len(grams) - WINDOW + 1
+    out = grams[:count].copy()
+    for at in (*range(GRAM, WINDOW - 1, GRAM), WINDOW - 1):
+        out = mix(out * _MIX + grams[at : at + count])
+    return out
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +62,7 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         keys, places, grams = [], [], []
         for key, text in zip(batch.column("doc_key").to_pylist(), batch.column("text")):
             all_grams = runs(hashes.of(text.as_py()), GRAM)
-            at = selected_positions(all_grams)
+            at = np.unique(selected_positions(all_grams))
             keys.append(np.full(len(at), key, np.int64))
             places.append(at.astype(np.int32))
             grams.append(all_grams[at].astype(np.int64))
@@ -74,6 +87,26 @@ def _suffix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 pa.array([doc_id] * len(at), pa.int64()), pa.array(at.astype(np.int32))], ["gram", "right", "left", "doc_id", "pos"])
 
 
+def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per run of ``PASSAGE`` words whose selected position is kept: its hash and place."""
+    hashes = WordHashes()
+    for batch in batches:
+        for doc_id, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places").to_pylist()):
+            grams = runs(hashes.of(text.as_py()), GRAM)
+            at = np.flatnonzero(np.isin(selected_positions(grams), places))
+            yield pa.RecordBatch.from_arrays([pa.array(passage_hashes(grams)[at].astype(np.int64)), pa.array(np.full(len(at), doc_id, np.int64)), pa.array(at.astype(np.int32))], ["run", "doc_id", "first"])
+
+
+def _shared_runs(windows: DataFrame) -> DataFrame:
+    """The ``windows`` (run, doc_id, first) that another document has: doc_id, first, last and the smallest other doc_id."""
+    groups = windows.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least <> most")
+    shared = stored(windows.join(stored(groups.select("run", "least"), "shared_runs"), "run"), "shared_windows")
+    later = shared.where("doc_id <> least")
+    second = stored(later.groupBy("run").agg(F.min("doc_id").alias("other")), "second_documents")
+    found = later.select("doc_id", "first", F.col("least").alias("other")).union(shared.where("doc_id = least").join(second, "run").select("doc_id", "first", "other"))
+    return found.select("doc_id", F.col("first").cast("long").alias("first"), (F.col("first") + PASSAGE - 1).cast("long").alias("last"), "other")
+
+
 def _equal_run(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many leading words each pair of rows shares; padding equals nothing."""
     differ = (a != b) | (a == 0)
@@ -123,15 +156,17 @@ def _compare_batches(edges: bool) -> Callable:
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that another document also has.
 
-    Returns doc_id, first_word and last_word (from 0), n_words, other_id (the smallest id of a matching
-    neighbour) and repeats_earlier (whether a document of a smaller id has it).
+    Returns doc_id, first_word and last_word (from 0), n_words, other_id (the smallest id of another
+    document with fifty or more of its words in a row) and repeats_earlier (whether a document of a smaller id has it).
     """
     ship_package(docs.sparkSession)
     texts = docs.where("doc_id is not null").select("doc_id", row_key("doc_id", "text").alias("doc_key"), "text")
     anchors = stored(texts.select("doc_key", "text").mapInArrow(_anchor_batches, "doc_key long, pos int, gram long"), "suffix_starts")
     common = anchors.groupBy("gram").agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high")).where("low <> high").select("gram")
     places = anchors.join(common, "gram").groupBy("doc_key").agg(F.array_sort(F.collect_set("pos")).alias("places"))
-    suffixes = stored(texts.join(stored(places, "repeated_starts"), "doc_key").select("doc_id", "text", "places").mapInArrow(_suffix_batches, _SUFFIX), "suffixes")
+    kept = texts.join(stored(places, "repeated_starts"), "doc_key").select("doc_id", "text", "places")
+    suffixes = stored(kept.mapInArrow(_suffix_batches, _SUFFIX), "suffixes")
+    windows = stored(kept.mapInArrow(_window_batches, "run long, doc_id long, first int"), "windows")
 
     match = ", m_doc_id long, m_first long, m_last long, m_other_id long"
     order = ["gram", "right", "doc_id", "pos"]
@@ -139,6 +174,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     borders = compared.where("gram is not null").select("gram", "right", "left", "doc_id", "pos").distinct()
     borders = borders.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare_batches(False), _SUFFIX + match)
     found = compared.where("m_doc_id is not null").union(borders).select(F.col("m_doc_id").alias("doc_id"), F.col("m_first").alias("first"), F.col("m_last").alias("last"), F.col("m_other_id").alias("other"))
+    found = found.union(_shared_runs(windows))
 
     in_order = Window.partitionBy("doc_id").orderBy("first", "last")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -199,6 +199,15 @@ def test_shared_passages_are_found_whole(spark):
     assert {r.doc_id: (r.first_word, r.last_word) for r in found} == {i: (80, 149) for i in range(6)}
 
 
+def test_every_copy_of_a_passage_names_the_earliest_other_document(spark):
+    passage = words(1, 60, 5000)
+    texts = [" ".join([*words(i + 10, 19, 5000), f"before{i}", *passage, f"after{i}", *words(i + 500, 60, 5000)]) for i in range(200)]
+    # The end of the passage alone is frequent, so that other texts stand between its copies in any order by the words that follow.
+    texts += [" ".join(words(i + 1000, 60, 5000) + passage[-12:] + words(i + 2000, 60, 5000)) for i in range(200)]
+    found = repeated_passages.shared_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.first_word, r.last_word, r.other_id, r.repeats_earlier) for r in found} == {(i, 20, 79, int(i == 0), i > 0) for i in range(200)}
+
+
 def test_sampled_pieces_are_lossless_reproducible_and_follow_the_lattice(spark):
     model = piece_sampling.read_model()
     docs = table(spark, [*ODD, "▁ literal  spaces \n\n tabs\t", "x" * 5000, "日本語 🙂"])
