@@ -16,18 +16,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.suffix_tree import id_fold
 from sightline.llm.words import WordHashes
-from sightline.session import materialize, ship_package
+from sightline.session import ship_package
 from sightline.sources.tables import load
 
 SAMPLE_ROWS = 10_000
-PASSES = 80
+STEPS = 900
+BATCH = 256
+RATE = 0.02
+DECAY = 1e-4
 WORD_SLOTS = 2048
 BINS = 16
 FACTORS = 4
@@ -39,6 +40,7 @@ _BYTES = {
 }
 STATISTICS = [*_BYTES, "distinct words", "most frequent word", "repeated lines", "word length", "words", "lines", "declared length"]
 SLOTS = WORD_SLOTS + BINS * len(STATISTICS)
+_FEATURES = pa.schema([("doc_id", pa.int64()), ("label", pa.float64()), ("slots", pa.list_(pa.int64())), ("values", pa.list_(pa.float64()))])
 
 
 def structure(text: bytes, words: np.ndarray, n_distinct: int, top: int, n_chars: int | None) -> list[float]:
@@ -79,7 +81,7 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         found = [features(text.as_py(), hashes, n.as_py()) for text, n in zip(batch.column("text"), batch.column("n_chars"))]
         slots, values = (pa.array([row[i] for row in found], pa.list_(kind)) for i, kind in enumerate((pa.int64(), pa.float64())))
-        yield pa.RecordBatch.from_arrays([batch.column("label"), slots, values], ["label", "slots", "values"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), slots, values], schema=_FEATURES)
 
 
 def _score_batches(weights: np.ndarray, factors: np.ndarray, constant: float) -> Callable:
@@ -93,25 +95,45 @@ def _score_batches(weights: np.ndarray, factors: np.ndarray, constant: float) ->
     return run
 
 
-@F.udf(VectorUDT())
-def _sparse(slots, values):
-    """A vector of the fitted sample; only that bounded sample passes here."""
-    found = dict(zip(slots, values))
-    return Vectors.sparse(SLOTS, sorted(found), [found[i] for i in sorted(found)])
+def fit_machine(labels: np.ndarray, sizes: np.ndarray, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Weight and vector of every slot, one row each, fitted by Adam on the logistic loss; the last row holds the constant.
 
-
-def fit_machine(sample: DataFrame, passes: int = PASSES) -> tuple[np.ndarray, np.ndarray, float]:
-    """Feature weights, feature vectors and constant, fitted on ``sample`` (text, n_chars, label 0 or 1)."""
-    rows = sample.mapInArrow(_feature_batches, "label double, slots array<long>, values array<double>")
-    rows = materialize(rows.select("label", _sparse("slots", "values").alias("features")))
-    good, total = rows.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
-    if good in (0, total):
-        share = (good + 1) / (total + 2)
-        return np.zeros(SLOTS), np.zeros((SLOTS, FACTORS)), float(np.log(share / (1 - share)))
-    # A step of the fit is a small job, so the sample is kept in a few partitions.
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    model = FMClassifier(factorSize=FACTORS, maxIter=passes, stepSize=0.05, regParam=1e-4, tol=0.0, seed=1).fit(rows.coalesce(slots))
-    return model.linear.toArray(), model.factors.toArray(), model.intercept
+    Row i has ``sizes[i]`` features in ``slots`` and ``values``, row after row. Every step draws ``BATCH`` rows.
+    """
+    draw = np.random.default_rng(1)
+    machine = np.zeros((SLOTS + 1, FACTORS + 1))
+    good, n = labels.sum(), len(labels)
+    if good in (0, n):
+        machine[SLOTS, 0] = np.log((good + 1) / (n - good + 1))
+        return machine
+    machine[:SLOTS, 1:] = draw.normal(0, 0.01, (SLOTS, FACTORS))
+    mean, square = np.zeros_like(machine), np.zeros_like(machine)
+    starts = sizes.cumsum() - sizes
+    for step in range(1, STEPS + 1):
+        picked = draw.integers(0, n, BATCH)
+        size = sizes[picked]
+        first = size.cumsum() - size
+        owner = np.repeat(np.arange(BATCH), size)
+        at = np.arange(len(owner)) + (starts[picked] - first)[owner]
+        slot, x = slots[at], values[at][:, None]
+        parts = machine[slot] * x
+        sums, squares = np.add.reduceat(parts, first), np.add.reduceat(parts**2, first)
+        out = machine[SLOTS, 0] + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2 - squares[:, 1:]).sum(axis=1)
+        miss = (1 / (1 + np.exp(-np.clip(out, -30, 30))) - labels[picked]) / BATCH
+        slope = x * np.hstack([np.ones_like(x), sums[owner, 1:] - parts[:, 1:]]) * miss[owner, None]
+        slopes = np.stack([np.bincount(slot, column, SLOTS + 1) for column in slope.T], 1) + DECAY * machine
+        slopes[SLOTS, 0] = miss.sum()
+        mean, square = 0.9 * mean + 0.1 * slopes, 0.999 * square + 0.001 * slopes**2
+        machine -= RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    return machine
+
+
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches, _FEATURES)
+    sizes = rows["slots"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    slots, values = (rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("slots", "values"))
+    machine = fit_machine(rows["label"].to_numpy(), sizes.astype(np.int64), slots, values)
+    yield pa.RecordBatch.from_pydict({"machine": pa.array([machine.tobytes()], pa.binary())})
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -124,8 +146,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.col("n_chars").cast("long"))
     known = labels.where(learn & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     kept = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < sample_rows)
-    fitted = fit_machine(texts.join(kept, "doc_id").select("text", "n_chars", "label"))
-    return texts.mapInArrow(_score_batches(*fitted), "doc_id long, score double")
+    sample = texts.join(kept, "doc_id").mapInArrow(_feature_batches, "doc_id long, label double, slots array<long>, values array<double>")
+    # The sample is bounded, so one task fits the machine; sorted rows make the fit repeatable.
+    fitted = sample.repartition(1).sortWithinPartitions("doc_id", "values").mapInArrow(_fit_batches, "machine binary").first()
+    # Without any labelled text no task runs; the machine then says one half.
+    machine = np.frombuffer(fitted.machine).reshape(SLOTS + 1, FACTORS + 1) if fitted else np.zeros((SLOTS + 1, FACTORS + 1))
+    return texts.mapInArrow(_score_batches(machine[:SLOTS, 0], machine[:SLOTS, 1:], machine[SLOTS, 0]), "doc_id long, score double")
 
 
 def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
