@@ -116,12 +116,11 @@ def regression_summary(predictions: DataFrame) -> DataFrame:
     return agg.select("mae", r2.alias("r2"), (r2 * 100).alias("r2_pct"), "n")
 
 
-def knn_holdout_eval(spark, data_dir, k: int = 4, seed: int = 42, test_share: float = 0.2) -> DataFrame:
-    """How well the k nearest training images, distance-weighted, predict distance on a keyed holdout.
+def holdout_vectors(spark, data_dir, seed: int = 42, test_share: float = 0.2) -> DataFrame:
+    """(id, label, features, side) of train-split images of the most frequent shape.
 
-    Train-split images of the most frequent shape; colour becomes gray by 0.299/0.587/0.114;
-    values are divided by 255 if an image's maximum exceeds 1; the holdout is a keyed 20% by
-    hash threshold; features are standardised on the training side.
+    Colour becomes gray by 0.299/0.587/0.114; values are divided by 255 if an image's maximum exceeds 1; the
+    test side is a keyed 20% by hash threshold.
     """
     images = keep_most_frequent(labelled_images(spark, data_dir).where(F.col("split") == "train"),
                                 ["height", "width"])
@@ -131,7 +130,15 @@ def knn_holdout_eval(spark, data_dir, k: int = 4, seed: int = 42, test_share: fl
         F.when(F.array_max("g") > 1, F.transform("g", lambda v: v / 255.0)).otherwise(F.col("g")).alias("features"),
     )
     side = F.when(keyed_uniform(seed, F.col("id"), 0, "split") < test_share, "test").otherwise("train")
-    vectors = materialize(vectors.withColumn("side", side))
+    return materialize(vectors.withColumn("side", side))
+
+
+def knn_holdout_eval(spark, data_dir, k: int = 4, seed: int = 42, test_share: float = 0.2) -> DataFrame:
+    """How well the k nearest training images, distance-weighted, predict distance on a keyed holdout.
+
+    Features are standardised on the training side (see ``holdout_vectors``).
+    """
+    vectors = holdout_vectors(spark, data_dir, seed, test_share)
     train = vectors.where(F.col("side") == "train")
     test = vectors.where(F.col("side") == "test")
     scaler = StandardScale.fit(train)

@@ -17,7 +17,11 @@ def strip_space(col):
 
 def checked_labels(raw: DataFrame) -> DataFrame:
     """Each distinct raw row with its trimmed id, parsed distance and rejection reason (or null)."""
-    rows = raw.select("split", "id", "distance").distinct()
+    return judged_labels(raw.select("split", "id", "distance").distinct())
+
+
+def judged_labels(rows: DataFrame) -> DataFrame:
+    """Each raw row, repeats included, with its trimmed id, parsed distance and rejection reason (or null)."""
     text = strip_space(F.col("distance"))
     value = F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
     reason = (
