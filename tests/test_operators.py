@@ -297,8 +297,8 @@ def test_refine_space_widens_integers(spark):
     rows = [("xgb", 1, i + 1, "2024-01-01 00:00:00", False, 2, {"n_estimators": "100"}, 0.1 + i / 100, 0.0, 1.0, "exploration")
             for i in range(5)]
     space = spark.createDataFrame([("xgb", "n_estimators", "100", "integer")], "trainer string, param string, value string, kind string")
-    got = {r["value"] for r in refine_space(spark.createDataFrame(rows, TRIALS), space).collect()}
-    assert got == {"80", "100", "121"}
+    got = {(r["param"], r["value"]) for r in refine_space(spark.createDataFrame(rows, TRIALS), space).collect()}
+    assert got == {("n_estimators", v) for v in ("80", "100", "121")} | {("load_rgb", "false"), ("downsample_factor", "2")}
 
 
 def test_submission_positions(spark):
