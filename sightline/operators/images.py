@@ -171,7 +171,8 @@ def _triangle_weights(size_in: int, size_out: int) -> list[tuple[int, np.ndarray
     return rows
 
 
-def _resize_plane(plane: np.ndarray, h: int, w: int, out_h: int, out_w: int) -> np.ndarray:
+def resize_plane(plane: np.ndarray, h: int, w: int, out_h: int, out_w: int) -> np.ndarray:
+    """One flat 0-255 plane brought to ``out_h`` x ``out_w``, rounded to whole values after each pass."""
     img = plane.reshape(h, w)
     horizontal = np.empty((h, out_w))
     for x, (lo, wt) in enumerate(_triangle_weights(w, out_w)):
@@ -186,7 +187,7 @@ def _resize_plane(plane: np.ndarray, h: int, w: int, out_h: int, out_w: int) ->
 @pandas_udf(ArrayType(DoubleType()))
 def _resize_udf(plane: pd.Series, h: pd.Series, w: pd.Series, factor: pd.Series) -> pd.Series:
     return pd.Series([
-        _resize_plane(np.asarray(p, dtype=np.float64), int(a), int(b), max(int(a) // int(f), 1), max(int(b) // int(f), 1))
+        resize_plane(np.asarray(p, dtype=np.float64), int(a), int(b), max(int(a) // int(f), 1), max(int(b) // int(f), 1))
         for p, a, b, f in zip(plane, h, w, factor)
     ])
 
@@ -194,7 +195,7 @@ def _resize_udf(plane: pd.Series, h: pd.Series, w: pd.Series, factor: pd.Series)
 @pandas_udf(ArrayType(DoubleType()))
 def _fit_udf(plane: pd.Series, h: pd.Series, w: pd.Series, out_h: pd.Series, out_w: pd.Series) -> pd.Series:
     return pd.Series([
-        p if (a, b) == (c, d) else _resize_plane(np.asarray(p, dtype=np.float64), int(a), int(b), int(c), int(d))
+        p if (a, b) == (c, d) else resize_plane(np.asarray(p, dtype=np.float64), int(a), int(b), int(c), int(d))
         for p, a, b, c, d in zip(plane, h, w, out_h, out_w)
     ])
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from sightline.functions.keyed import keyed_uniform
 from sightline.functions.stats import ols_intercept, ols_slope, pearson
 from sightline.functions.ordinal import exact_percentiles, with_ordinal
-from sightline.session import ship_package
+from sightline.plans.experiments import leaderboard
+from sightline.session import materialize, ship_package
+from sightline.sources.runs import read_runs
 from sightline.sources.tables import load
 
 CM_PER_M = 100.0
@@ -386,3 +388,29 @@ def overfit_risk_job(spark, data_dir):
 
 def smoothed_error_job(spark, data_dir):
     return smoothed_error(scored_residuals(spark, data_dir))
+
+
+def compare_runs(runs: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every run against the best one, by their mean errors on the images that both scored.
+
+    The best run is the leaderboard's first that has stored predictions. ``t`` is the gap in standard errors.
+    """
+    errors = originals(residuals(scored)).groupBy("run_id", "id").agg(F.avg("abs_error").alias("error"))
+    errors = materialize(errors)
+    best = leaderboard(runs.join(errors.select("run_id").distinct(), "run_id", "left_semi"), 1).select(F.col("run_id").alias("best_run_id"))
+    best = F.broadcast(best)
+    best_errors = errors.join(best, F.col("run_id") == F.col("best_run_id")).select("id", F.col("error").alias("best_error"))
+    others = errors.join(best, F.col("run_id") != F.col("best_run_id")).join(best_errors, "id", "left")
+    common = F.col("best_error").isNotNull()
+    compared = others.groupBy("run_id", "best_run_id").agg(
+        F.count("best_error").alias("n_common"), F.avg(F.when(common, F.col("error"))).alias("mae"), F.avg("best_error").alias("best_mae"),
+        F.stddev_samp(F.col("error") - F.col("best_error")).alias("spread"),
+    )
+    gap, std_error = F.col("mae") - F.col("best_mae"), F.col("spread") / F.sqrt("n_common")
+    named = compared.withColumns({"gap": gap, "std_error": F.when(F.col("n_common") > 1, std_error)})
+    t = F.when(F.col("std_error") > 0, F.col("gap") / F.col("std_error"))
+    return named.select("run_id", "best_run_id", "n_common", "mae", "best_mae", "gap", "std_error", t.alias("t"))
+
+
+def compare_runs_job(spark, data_dir):
+    return compare_runs(read_runs(spark, data_dir), load(spark, data_dir, "scored_images"))
