@@ -17,10 +17,10 @@ from sightline.operators.neighbors import knn_join, knn_predict, knn_regress
 from sightline.operators.projection import PCA, TruncatedSVD, variance_curve
 from sightline.operators.scaling import QuantileNormalize, RobustScale, StandardScale, l2_normalize
 from sightline.operators.splits import assign_folds, holdout_split
-from sightline.session import materialize
+from sightline.session import fresh_table_path, materialize, output_root
 from sightline.sources.labelled import labelled_images
 from sightline.sources.photos import clean_images, keep_most_frequent
-from sightline.sources.tables import load
+from sightline.sources.tables import load, write_table
 
 POOL_FACTOR = 4
 
@@ -188,30 +188,38 @@ def cross_val_scores_job(spark, data_dir, k: int = 5):
 
 
 def prediction_cache_key(inputs: DataFrame, params: dict) -> str:
-    """Key of a cached prediction table: the input files and the parameters."""
+    """Key of a cached prediction table: every input file's name, size and time of change, and the parameters."""
     import hashlib
     import json
 
-    text = json.dumps({"files": sorted(inputs.inputFiles()), "params": params}, sort_keys=True)
+    sc = inputs.sparkSession.sparkContext
+    files = []
+    for name in sorted(inputs.inputFiles()):
+        path = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(name))
+        status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
+        files.append([name, status.getLen(), status.getModificationTime()])
+    text = json.dumps({"files": files, "params": params}, sort_keys=True)
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
+def finished_table(spark, folder: str) -> str | None:
+    """A table under ``folder`` whose writing ended, or None; folders of broken-off runs are passed over."""
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return min((str(status.getPath().getParent()) for status in found), default=None)
+
+
 def out_of_fold_predict_job(spark, data_dir, k: int = 5, neighbors: int = 4, p: int = 2, weights: str = "distance",
                             cache_root: str | None = None):
     """Out-of-fold prediction of every labelled train image, cached by input and parameters."""
-    from pyspark.sql.utils import AnalysisException
-
-    from sightline.session import output_root
-
     params = {"folds": k, "neighbors": neighbors, "p": p, "weights": weights, "pool": POOL_FACTOR, "seed": 42, "folds_over": "all sizes"}
     key = prediction_cache_key(pooled_vectors(spark, data_dir), params)
-    path = f"{(cache_root or output_root(spark)).rstrip('/')}/oof_cache/{key}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    out_of_fold(fold_vectors(spark, data_dir, k), k, neighbors, p, weights).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    root = f"{(cache_root or output_root(spark)).rstrip('/')}/oof_cache"
+    cached = finished_table(spark, f"{root}/{key}")
+    if cached:
+        return spark.read.parquet(cached)
+    return write_table(out_of_fold(fold_vectors(spark, data_dir, k), k, neighbors, p, weights), fresh_table_path(spark, key, root))
 
 
 GRID_K = [3, 4, 5, 7, 9]
