@@ -50,28 +50,3 @@ def normalize_runs(run_log: DataFrame) -> DataFrame:
 def read_runs(spark, data_dir: str) -> DataFrame:
     """Normalised run table from the ``run_log`` table."""
     return normalize_runs(load(spark, data_dir, "run_log"))
-
-
-def read_run_json(spark, path: str) -> DataFrame:
-    """Read a run log exported as a JSON array (one file or folder) into the run-log layout.
-
-    An unreadable or missing file gives an empty table.
-    """
-    from pyspark.sql.utils import AnalysisException
-
-    schema = (
-        "run_id bigint, timestamp string, model_name string, parameters map<string,string>, "
-        "model_params map<string,string>, metrics struct<mae:double, r2:double>, "
-        "training_time_seconds double, training_time double, training_time_formatted string, "
-        "additional_info struct<model_type:string, dataset_size:bigint, train_size:bigint, "
-        "test_size:bigint, config_rgb:boolean, config_downsample:bigint, feature_count:bigint, "
-        "total_pipeline_time_seconds:double, randomized_search_best_score:double, "
-        "grid_search_best_score:double, pipeline_steps:array<string>, "
-        "used_texture_features:boolean, used_stacking:boolean, feature_method:string, "
-        "validation_mae:double, error_stats:map<string,double>>"
-    )
-    try:
-        df = spark.read.schema(schema).option("multiLine", True).option("mode", "DROPMALFORMED").json(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df
