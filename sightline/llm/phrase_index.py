@@ -122,6 +122,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
 def remove_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a phrase of a benchmark item; columns are unchanged."""
     found = contamination(docs.select("doc_id", "text"), items, size).select(F.col("doc_key").alias("__doc_key"))
+    # Stored first, so that the planner knows how few documents are found and leaves the texts where they are.
+    found = stored(found, "contaminated")
     return docs.join(found, row_key("doc_id", "text") == F.col("__doc_key"), "left_anti")
 
 
