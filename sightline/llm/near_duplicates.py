@@ -6,8 +6,8 @@ two sketches agree in a register about as often as the sets overlap. Bands of re
 joint likelihood of the registers discards chance proposals, and the full shingle sets confirm the rest.
 
 Copies with equal shingle sets are one node from the start. Within a band's bucket, documents are first
-compared with one centre. Where a bucket still holds more than one component, the documents that buckets join are compared in blocks, which return a link per pair of
-components instead of rows for pairs, so that no proposed link between components is skipped.
+compared with one centre. Where a bucket still holds more than one component, the documents that buckets join are compared in blocks, which return just the links
+that join components instead of rows for pairs, so that no component stays apart from one it is linked with.
 
 Texts that are null or hold no word link with nothing. Rows with equal ids and texts get equal results;
 rows with equal ids and other texts are documents of their own.
@@ -122,8 +122,28 @@ def _confirm_batches(percent: int):
     return run
 
 
+def joining_links(x: np.ndarray, y: np.ndarray) -> list[int]:
+    """Positions of the links (x, y) that join components not joined by the links before them."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while node in above:
+            # Halve the way up, so that later searches are short.
+            above[node] = above.get(above[node], above[node])
+            node = above[node]
+        return node
+
+    kept = []
+    for i, (a, b) in enumerate(zip(x.tolist(), y.tolist())):
+        a, b = top(a), top(b)
+        if a != b:
+            above[a] = b
+            kept.append(i)
+    return kept
+
+
 def _link_blocks(percent: int):
-    """Compare the sets of two blocks of a family; one link for each pair of components that has any."""
+    """Compare the sets of two blocks of a family; only as many links as it takes to join the components that have any."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.reset_index(drop=True)
@@ -144,7 +164,8 @@ def _link_blocks(percent: int):
         linked = rows["linked"].to_numpy()
         a, b = np.nonzero((100 * both >= percent * (sizes[left][:, None] + sizes[right] - both)) & (linked[left][:, None] != linked[right]))
         found = pd.DataFrame({"a": rows["node"].to_numpy()[left[a]], "b": rows["node"].to_numpy()[right[b]], "x": linked[left[a]], "y": linked[right[b]]})
-        return found.drop_duplicates(["x", "y"])[["a", "b"]]
+        found = found.drop_duplicates(["x", "y"])
+        return found.iloc[joining_links(found["x"].to_numpy(), found["y"].to_numpy())][["a", "b"]]
 
     return run
 

@@ -37,6 +37,22 @@ def test_connected_components_follow_chains(spark):
     assert found == {i: 0 for i in range(21)} | {30: 30, 31: 30}
 
 
+def test_joining_links_keep_components_with_few_links():
+    draw = np.random.default_rng(6)
+    x, y = draw.integers(0, 60, (2, 500))
+    kept = near_duplicates.joining_links(x, y)
+
+    def groups(pairs):
+        label = list(range(60))
+        for _ in range(60):
+            for a, b in pairs:
+                label[a] = label[b] = min(label[a], label[b])
+        return label
+
+    assert groups(list(zip(x[kept], y[kept]))) == groups(list(zip(x, y)))
+    assert len(kept) == 60 - len(set(groups(list(zip(x, y)))))
+
+
 def test_suffix_tree_scores_whole_texts_and_beats_single_words(spark):
     cycle = " ".join(f"a{i % 7}" for i in range(60))
     docs = table(spark, ODD + [cycle] * 30)
