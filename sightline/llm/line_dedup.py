@@ -6,8 +6,9 @@ words they share hold at least ``EDIT_CHARS`` characters: below that, one word i
 
 Each line emits a key for itself and for every way of leaving out one word, a hash of the words left in their
 order. Lines with the same key and the same place left out differ by an exchanged word; a line whose key is
-another line's whole text has a word more. So all lines that meet are true matches, and the earliest of them
-(by document id, then position) stands for all. A line is repeated if any match comes before it.
+another line's whole text has a word more. The words of two such lines are then compared, and the earliest match
+(by document id, then position) stands for all. A line is repeated if any match comes before it. Equal lines must
+agree in a second hash.
 
 Only lines that share an intact half with another line emit their deletion keys: one edit always leaves
 the words before or after the middle untouched, so this drops no match.
@@ -29,7 +30,20 @@ _UNSPACED = r"([\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DB
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _UNSPACED, " $1 "), r"\s+"), "")
+    lower = F.lower(line)
+    # One range is tested several times faster than the whole class of characters.
+    spaced = F.when((F.length(line) < F.octet_length(line)) & line.rlike(r"[\u0E00-\x{3FFFF}]"), F.regexp_replace(lower, _UNSPACED, " $1 ")).otherwise(lower)
+    # One plain character splits several times faster than a pattern.
+    for space in "\t\v\f\r\n":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _one_word_apart(a: Column, b: Column) -> Column:
+    """Whether two word lists differ by at most one word put in, left out or exchanged."""
+    same = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
+    rest = lambda words, start: F.slice(words, start, F.greatest(F.size(words), F.lit(1)))
+    return (same == 0) | (rest(a, same + 1) == rest(b, same + 1)) | (rest(a, same) == rest(b, same + 1)) | (rest(a, same + 1) == rest(b, same))
 
 
 def _half_keys(words: Column) -> Column:
@@ -66,7 +80,9 @@ def _edited_lines(texts: DataFrame) -> DataFrame:
     met = met.groupBy("rest").agg(F.collect_list(F.struct("earliest", "place")).alias("met"), F.sum("lines").alias("lines")).where("lines > 1").drop("lines")
     true_match = lambda other: (other.earliest < F.col("first")) & ((other.place == F.col("place")) | (other.place == -1) | (F.col("place") == -1))
     found = keys.join(stored(met, "met_lines"), "rest").select("line_key", F.array_min(F.filter("met", true_match)).earliest.alias("earliest"))
-    return found.where("earliest is not null").groupBy("line_key").agg(F.min("earliest").alias("earliest"))
+    pairs = found.where("earliest is not null").distinct().join(texts.select("line_key", "words"), "line_key")
+    pairs = pairs.join(texts.select(F.col("first").alias("earliest"), F.col("words").alias("earlier_words")), "earliest")
+    return pairs.where(_one_word_apart(F.col("words"), F.col("earlier_words"))).groupBy("line_key").agg(F.min("earliest").alias("earliest"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -74,8 +90,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     and source_key, the document that holds the earliest match."""
     lines = docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), "text").select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = lines.where(F.col("line").rlike(r"\S")).select("doc_id", "line_no", "doc_key", F.length("line").alias("n_chars"), _words(F.col("line")).alias("words"))
-    place = F.struct("doc_id", "line_no", "doc_key")
-    keyed = stored(words.select(F.xxhash64("words").alias("line_key"), "doc_id", "line_no", "doc_key", "n_chars",
+    place = F.struct("doc_id", "line_no", "doc_key", "check")
+    keyed = stored(words.select(F.xxhash64("words").alias("line_key"), F.xxhash64(F.lit("check"), "words").alias("check"), "doc_id", "line_no", "doc_key", "n_chars",
                                 F.when(F.col("n_chars") >= EDIT_CHARS, _half_keys(F.col("words"))).alias("halves")), "lines")
     firsts = keyed.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("halves").alias("halves"))
     firsts = stored(firsts, "distinct_lines")
@@ -91,7 +107,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     edited = _edited_lines(stored(texts, "close_texts"))
 
     repeated = stored(firsts.join(edited, "line_key", "left").where("copies > 1 or earliest is not null").select("line_key", "first", "earliest"), "repeated_lines")
-    found = keyed.drop("halves").join(repeated, "line_key")
+    found = keyed.drop("halves").join(repeated, "line_key").where(F.col("check") == F.col("first.check"))
     found = found.where(F.col("earliest").isNotNull() | ~place.eqNullSafe(F.col("first")))
     return found.select("doc_key", "line_no", "n_chars", F.least("first", "earliest").doc_key.alias("source_key")).distinct()
 
@@ -129,7 +145,7 @@ def copied_documents(docs: DataFrame, repeated: DataFrame, size: int = 5, percen
 
 
 def remove_repeated_lines(docs: DataFrame, most_removed: float = 1.0, leave_copies: bool = False) -> DataFrame:
-    """``docs`` with repeated lines cut out of ``text``; adds ``n_lines`` and ``n_removed``.
+    """``docs`` with repeated lines cut out of ``text``; adds ``n_lines`` and ``n_removed``, unless it has columns of these names.
 
     A document that would lose more than the share ``most_removed`` of its characters is left whole. With
     ``leave_copies`` a copy of one earlier document keeps the lines it has from there, so that the two can
@@ -144,7 +160,7 @@ def remove_repeated_lines(docs: DataFrame, most_removed: float = 1.0, leave_copi
     joined = joined.withColumn("__rest", F.when(F.col("__removed").isNotNull(), _without(F.col("text"), F.col("__removed"))))
     cut = F.col("__rest").isNotNull() & (F.length("__rest") >= F.length("text") * (1 - most_removed))
     columns = {"n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)), "n_removed": F.when(cut, F.size("__removed")).otherwise(0)}
-    out = joined.withColumns({"__cut": cut, **columns})
+    out = joined.withColumns({"__cut": cut, **{name: count for name, count in columns.items() if name not in docs.columns}})
     out = out.withColumn("text", F.when(F.col("__cut"), F.col("__rest")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("__cut"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
