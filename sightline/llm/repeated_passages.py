@@ -6,9 +6,10 @@ dropped; the others are sorted by their words over all partitions, neighbours ar
 extended right and left. A passage of at least ``PASSAGE`` words holds a selected position, and long passages
 hold one after another, so that the matches join up to the whole passage.
 
-Sorted neighbours are not all partners: a frequent run has suffixes with other text on the left between two
-copies. So every run of ``PASSAGE`` words around a kept suffix is also grouped by its hash. The groups hold all
-documents that share the run, and give each the smallest doc_id among the others.
+Each suffix is compared with the ``NEIGHBOURS`` after it, which are all pairs where a first run starts no more
+than one suffix above that. More crowded runs can have suffixes with other text on the left between two copies.
+There, every run of ``PASSAGE`` words around the suffix is also grouped by its hash. The groups hold all documents
+that share the run, and give each the smallest doc_id among the others.
 
 Sorting spreads a passage that very many documents share over partitions; the few rows on either side of
 each partition's borders are compared in a second pass.
@@ -97,6 +98,18 @@ def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(passage_hashes(grams)[at].astype(np.int64)), pa.array(np.full(len(at), doc_id, np.int64)), pa.array(at.astype(np.int32))], ["run", "doc_id", "first"])
 
 
+def _with_repeated(anchors: DataFrame, common: DataFrame) -> DataFrame:
+    """``anchors`` whose gram is in ``common`` (gram, copies), with its ``copies``.
+
+    The grams that start over a thousandth of all anchors are fewer than a thousand; they are broadcast, so that
+    no task gets all rows of one.
+    """
+    frequent = F.col("copies") > (anchors.count() // 1000)
+    hot = F.broadcast(common.where(frequent))
+    rest = anchors.join(hot.select("gram"), "gram", "left_anti").join(common.where(~frequent), "gram")
+    return anchors.join(hot, "gram").unionByName(rest)
+
+
 def _shared_runs(windows: DataFrame) -> DataFrame:
     """The ``windows`` (run, doc_id, first) that another document has: doc_id, first, last and the smallest other doc_id."""
     groups = windows.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least <> most")
@@ -162,11 +175,14 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.where("doc_id is not null").select("doc_id", row_key("doc_id", "text").alias("doc_key"), "text")
     anchors = stored(texts.select("doc_key", "text").mapInArrow(_anchor_batches, "doc_key long, pos int, gram long"), "suffix_starts")
-    common = anchors.groupBy("gram").agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high")).where("low <> high").select("gram")
-    places = anchors.join(common, "gram").groupBy("doc_key").agg(F.array_sort(F.collect_set("pos")).alias("places"))
-    kept = texts.join(stored(places, "repeated_starts"), "doc_key").select("doc_id", "text", "places")
-    suffixes = stored(kept.mapInArrow(_suffix_batches, _SUFFIX), "suffixes")
-    windows = stored(kept.mapInArrow(_window_batches, "run long, doc_id long, first int"), "windows")
+    common = anchors.groupBy("gram").agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high"), F.count("*").alias("copies")).where("low <> high")
+    repeated = _with_repeated(anchors, stored(common.select("gram", "copies"), "repeated_grams"))
+    crowded = F.when(F.col("copies") > NEIGHBOURS + 1, F.col("pos"))
+    places = repeated.groupBy("doc_key").agg(F.array_sort(F.collect_set("pos")).alias("places"), F.array_sort(F.collect_set(crowded)).alias("crowded"))
+    kept = texts.join(stored(places, "repeated_starts"), "doc_key")
+    suffixes = stored(kept.select("doc_id", "text", "places").mapInArrow(_suffix_batches, _SUFFIX), "suffixes")
+    around = kept.where(F.size("crowded") > 0).select("doc_id", "text", F.col("crowded").alias("places"))
+    windows = stored(around.mapInArrow(_window_batches, "run long, doc_id long, first int"), "windows")
 
     match = ", m_doc_id long, m_first long, m_last long, m_other_id long"
     order = ["gram", "right", "doc_id", "pos"]

@@ -253,3 +253,33 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
         docs = stage(spark, docs, data_dir)
         assert docs.columns == columns, name
     assert docs.where("text is not null").count() > 0
+
+
+def test_shared_passages_equal_brute_force_in_pairs_and_crowds(spark):
+    """Passages with two to nine copies, some cut short, in texts of a small stock of words."""
+    draw, texts = random.Random(8), []
+    for copies in range(2, 10):
+        passage = words(copies, 90, 3000)
+        for i in range(copies):
+            start = draw.randrange(45)
+            texts.append(" ".join(words(100 * copies + i, draw.randrange(60), 3000) + passage[start:] + words(999 * copies + i, draw.randrange(60), 3000)))
+    texts += [texts[0], *ODD]
+    runs = [[tuple(w[i : i + 50]) for i in range(len(w) - 49)] for w in ((t or "").split() for t in texts)]
+    expected = set()
+    for doc_id, own in enumerate(runs):
+        at = [(i, min(others)) for i, run in enumerate(own) if (others := [j for j, other in enumerate(runs) if j != doc_id and run in other])]
+        passages = []
+        for i, other in at:
+            if passages and i <= passages[-1][1] + 1:
+                passages[-1][1:] = [i + 49, min(other, passages[-1][2])]
+            else:
+                passages.append([i, i + 49, other])
+        expected |= {(doc_id, *p) for p in passages}
+    found = repeated_passages.shared_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.first_word, r.last_word, r.other_id) for r in found} == expected and len(expected) > 30
+
+
+def test_line_counts_leave_columns_of_the_same_name_alone(spark):
+    docs = spark.createDataFrame([(1, "a b c\nown", 77), (2, "a b c", 78), (2, "a b c", 78)], "doc_id long, text string, n_lines long")
+    found = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.n_lines, r.n_removed) for r in found] == [("a b c\nown", 77, 0), ("", 78, 1), ("", 78, 1)]
