@@ -1,7 +1,9 @@
 """Session helpers: spreading small inputs over task slots, tree memory sizing, Arrow batch caps."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from sightline.operators.filters import apply_kernel
 from sightline.operators.models import node_group_mb
 from sightline.session import ARROW_BATCH_BYTES_CONF, cap_arrow_batches, spread_over_slots
 
@@ -40,3 +42,12 @@ def test_arrow_cap_keeps_a_user_value(spark):
             spark.conf.unset(ARROW_BATCH_BYTES_CONF)
         else:
             spark.conf.set(ARROW_BATCH_BYTES_CONF, previous)
+
+
+def test_kernels_get_small_batches(spark):
+    planes = spark.range(2000).coalesce(1).select(
+        F.col("id").cast("string").alias("id"), F.lit(32).alias("height"), F.lit(32).alias("width"),
+        F.array_repeat(F.col("id").cast("double"), 1024).alias("plane"),
+    )
+    sizes = apply_kernel(planes, lambda stack: np.full((len(stack), 1), len(stack)), "plane", "size").select(F.max(F.col("size")[0]))
+    assert sizes.first()[0] * 1024 * 8 <= 5_000_000
