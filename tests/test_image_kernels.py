@@ -15,3 +15,11 @@ def test_binary_patterns_of_a_small_batch_stay_small():
     tracemalloc.stop()
     assert peak < 20 * stack.nbytes
     assert (codes[:3] == K.lbp(stack[:3], 1)).all()
+
+
+def test_each_morphology_operation_runs_alone():
+    stack = np.random.default_rng(5).random((4, 9, 11))
+    together = K.morphology(stack, 2)
+    assert list(K.MORPHOLOGY) == ["erode", "dilate", "open", "close", "outer", "inner"]
+    assert all((run(stack, 2) == together[op]).all() for op, run in K.MORPHOLOGY.items())
+    assert (together["open"] <= stack).all() and (together["close"] >= stack).all()
