@@ -31,3 +31,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = step.select("node", "component")
         if step.where("component <> old").isEmpty():
             return labels
+
+
+def bucket_components(members: DataFrame) -> DataFrame:
+    """The smallest node reachable from every node through shared buckets: (node, component) for members (bucket, node).
+
+    Every node is first linked with the smallest node of just one of its buckets. The other buckets then link
+    whole components, so a group that meets in many buckets has about one link a node, not one a node and bucket.
+    """
+    least = members.groupBy("bucket").agg(F.min("node").alias("least"))
+    links = members.join(least, "bucket").groupBy("node").agg(F.min("least").alias("b"))
+    near = connected_components(links.withColumnRenamed("node", "a")).withColumnRenamed("component", "near")
+    placed = members.join(near, "node", "left").select("bucket", "node", F.coalesce("near", "node").alias("near"))
+    placed = stored(placed, "placed")
+    lowest = placed.groupBy("bucket").agg(F.min("near").alias("b"))
+    between = placed.select("bucket", "near").distinct().join(lowest, "bucket").where("near <> b").select(F.col("near").alias("a"), "b")
+    upper = connected_components(between).withColumnRenamed("node", "near")
+    return placed.select("node", "near").distinct().join(upper, "near", "left").select("node", F.coalesce("component", "near").alias("component"))

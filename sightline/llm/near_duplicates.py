@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.components import connected_components
+from sightline.llm.components import bucket_components, connected_components
 from sightline.llm.tables import row_key, stored
 from sightline.llm.words import WordHashes, runs
 from sightline.session import ship_package
@@ -208,8 +208,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     current = rows.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").select("bucket", "set_key", F.coalesce("component", "set_key").alias("component"))
     split = current.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     current = stored(current.join(split.select("bucket"), "bucket"), "split_buckets")
-    centre = current.groupBy("bucket").agg(F.min("set_key").alias("b"))
-    families = connected_components(current.join(centre, "bucket").select(F.col("set_key").alias("a"), "b").distinct())
+    families = bucket_components(current.select("bucket", F.col("set_key").alias("node")))
     members = stored(families.join(current.select(F.col("set_key").alias("node"), F.col("component").alias("linked")).distinct(), "node"), "families")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
     placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
