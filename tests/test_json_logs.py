@@ -1,10 +1,11 @@
 """The JSON log import on small made-up log files, and the cache of out-of-fold predictions."""
 
+import json
 import os
 
 
 from sightline.plans import training
-from sightline.sources.json_logs import import_json_logs
+from sightline.sources.json_logs import import_json_logs, read_json_logs
 
 # Made-up log records: a repeated one with its keys in another order, a NaN, both key spellings and values of every kind.
 RUNS = """[
@@ -33,6 +34,24 @@ def test_logs_are_imported_once_and_unreadable_files_reported(spark, tmp_path):
     assert [r.file for r in spark.read.parquet(str(tmp_path / "unreadable")).collect()] == ["torn.json"]
 
 
+def test_a_large_log_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up runs; every third ends in a list, whose bracket does not end the log.
+    runs = [{"model_name": f"m{i}", "parameters": {"p": i / 8}, "metrics": {"mae": i / 4}} | ({"additional_info": {"steps": [i]}} if i % 3 else {}) for i in range(3000)]
+    (tmp_path / "runs.json").write_text(json.dumps(runs, indent=4))
+    (tmp_path / "broken.json").write_text(json.dumps(runs[:50], indent=4).replace('"m7",', '"m7"'))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        records = read_json_logs(spark, str(tmp_path))
+        good = records.where("unreadable is null")
+        assert good.rdd.getNumPartitions() > 10
+        found = {(r.file, r.model_name, r.parameters["p"], r.metrics.mae) for r in good.collect()}
+        assert good.count() == 3000 and found == {("runs.json", f"m{i}", str(i / 8), i / 4) for i in range(3000)}
+        assert [r.file for r in records.where("unreadable is not null").collect()] == ["broken.json"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_cached_predictions_follow_their_input(spark, tmp_path):
     path = str(tmp_path / "table")
     spark.range(3).coalesce(1).write.parquet(path)
