@@ -79,7 +79,9 @@ def exact_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Every occurrence (doc_key, phrase_id, start, length) of the phrases in the indexed documents."""
     order = stored(_by_rarity(index, phrases), "phrase_terms")
     places = stored(_starts(index, order, 2), "phrase_starts")
-    near = index.join(places.select("doc_key").distinct(), "doc_key", "left_semi")
+    # Stored first: a document's key is short, so the planner can send the keys to the index and leave its postings in place.
+    candidates = stored(places.select("doc_key").distinct(), "phrase_documents")
+    near = index.join(candidates, "doc_key", "left_semi")
     wanted = places.join(_terms(phrases), "phrase_id").withColumn("pos", F.col("start") + F.col("offset"))
     return (
         wanted.join(near.distinct(), ["doc_key", "pos", "term"])

@@ -90,6 +90,22 @@ def test_phrase_index_finds_exact_and_near_phrases(spark):
     assert near.select("doc_key").distinct().count() == 3
 
 
+def test_phrase_index_stays_in_place_when_few_documents_hold_a_phrase(spark, capsys):
+    docs = table(spark, ["left right " * 20_000, "nothing to find"])
+    phrases = phrase_index.item_phrases(spark.createDataFrame([(1, "left right")], "item_id long, text string"))
+    index = phrase_index.build_index(docs)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        matches = phrase_index.exact_matches(index, phrases)
+        matches.explain()
+        assert matches.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    semi_joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+
+
 def brute_groups(texts, size, percent):
     sets = []
     for text in texts:
